@@ -47,7 +47,7 @@ def last_seed_seeds(scoped: DataFrame) -> DataFrame:
             is_grid_neighbour(F.lag("cell_x", k).over(w), F.lag("cell_y", k).over(w),
                               F.col("cell_x"), F.col("cell_y")), F.lit(False))
     ranked = scoped.select(
-        "scope_id", "cell_x", "cell_y",
+        "scope_id", "cell_x", "cell_y", "n_stays",
         F.row_number().over(w).alias("cell_rank"),
         (~near).alias("certain"),
     )
@@ -86,7 +86,7 @@ def _priority():
 
 def _fingerprint(scoped: DataFrame) -> str:
     row = scoped.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64("scope_id", "cell_x", "cell_y", "n_stays")).alias("h")).first()
+                     F.bit_xor(F.xxhash64("scope_id", "cell_x", "cell_y", "n_stays")).alias("h")).first()
     return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
 
 

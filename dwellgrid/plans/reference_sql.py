@@ -186,9 +186,9 @@ ranked AS (
   SELECT scope_id, r, cell_x, cell_y, [{{'x': cell_x, 'y': cell_y}}], true FROM ranked WHERE r = 1
   UNION ALL
   SELECT k.scope_id, k.r, k.cell_x, k.cell_y,
-    CASE WHEN len(list_filter(w.seeds, s -> {_xnb('s.x', 's.y', 'k.cell_x', 'k.cell_y')})) = 0
+    CASE WHEN len(list_filter(w.seeds, lambda s: {_xnb('s.x', 's.y', 'k.cell_x', 'k.cell_y')})) = 0
          THEN list_append(w.seeds, {{'x': k.cell_x, 'y': k.cell_y}}) ELSE w.seeds END,
-    len(list_filter(w.seeds, s -> {_xnb('s.x', 's.y', 'k.cell_x', 'k.cell_y')})) = 0
+    len(list_filter(w.seeds, lambda s: {_xnb('s.x', 's.y', 'k.cell_x', 'k.cell_y')})) = 0
   FROM walk w JOIN ranked k ON k.scope_id = w.scope_id AND k.r = w.r + 1
 ), seeds AS (
   SELECT w.scope_id, w.cx AS seed_x, w.cy AS seed_y, k.n_stays
