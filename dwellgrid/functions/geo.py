@@ -20,7 +20,7 @@ def haversine_m(lat1, lon1, lat2, lon2) -> Column:
     """
     p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
     h = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2)
-    h = F.least(h, F.lit(1.0))
+    h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)  # keeps null inputs null
     return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(h), F.sqrt(1 - h))
 
 
