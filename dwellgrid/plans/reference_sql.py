@@ -18,7 +18,8 @@ _ROWS = 59999
 def _dist(a1, o1, a2, o2):
     h = (f"(pow(sin((radians({a2}) - radians({a1})) / 2), 2) + cos(radians({a1})) * cos(radians({a2}))"
          f" * pow(sin((radians({o2}) - radians({o1})) / 2), 2))")
-    return f"(2 * 6378137e0 * atan2(sqrt(least({h}, 1e0)), sqrt(1 - least({h}, 1e0))))"
+    c = f"(CASE WHEN {h} > 1 THEN 1e0 ELSE {h} END)"
+    return f"(2 * 6378137e0 * atan2(sqrt({c}), sqrt(1 - {c})))"
 
 
 def _trim(c):
