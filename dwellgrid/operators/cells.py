@@ -10,7 +10,9 @@ from dwellgrid.params import GRID_COLS, GRID_ROWS
 
 SCOPE_MODES = ("one", "bands", "hash")
 
-CELL_ORDER = [F.desc("n_stays"), F.asc("cell_x"), F.asc("cell_y")]
+def cell_order() -> list:
+    """Visiting order of cells: densest first, ties by (x, y)."""
+    return [F.desc("n_stays"), F.asc("cell_x"), F.asc("cell_y")]
 
 
 def with_cells(df: DataFrame, lat="lat", lon="lon") -> DataFrame:
@@ -42,7 +44,7 @@ def with_scope(cells: DataFrame, scopes: str = "bands", n: int = 4) -> DataFrame
 
 def rank_cells(scoped: DataFrame) -> DataFrame:
     """cell_rank: position from 1 within the scope, densest first, ties by (x, y)."""
-    w = Window.partitionBy("scope_id").orderBy(*CELL_ORDER)
+    w = Window.partitionBy("scope_id").orderBy(*cell_order())
     return scoped.withColumn("cell_rank", F.row_number().over(w).cast("bigint"))
 
 

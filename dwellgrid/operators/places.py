@@ -7,13 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellgrid.functions.geo import footprint_columns
 from dwellgrid.functions.parsing import normalise_tag
 from dwellgrid.operators.spatial import pairs_within, points_in_boxes
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """NFKC form, case-folded, trimmed, inner white space runs made one space."""
     def one(s):

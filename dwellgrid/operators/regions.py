@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import footprint_columns
 from dwellgrid.functions.grid import is_grid_neighbour
-from dwellgrid.operators.cells import CELL_ORDER, grid_neighbours, symmetric_neighbours
+from dwellgrid.operators.cells import cell_order, grid_neighbours, symmetric_neighbours
 from dwellgrid.params import DEFAULT, Params
 
 RULES = ("last_seed", "exclusive")
@@ -38,7 +38,7 @@ _SEED_T = "array<struct<x:bigint,y:bigint>>"
 
 def last_seed_seeds(scoped: DataFrame) -> DataFrame:
     """Seeds of the last_seed rule: scope_id, seed_x, seed_y."""
-    w = Window.partitionBy("scope_id").orderBy(*CELL_ORDER)
+    w = Window.partitionBy("scope_id").orderBy(*cell_order())
     near = F.lit(False)
     # The latest seed is among the ten cells ranked just before: a seed makes at
     # most the other cells of its 3x3 block skip (nine at the grid's last column).
