@@ -258,11 +258,12 @@ def _rescan_fn(lay: _Layout, rule: str, limit: float):
         out["anchor_lon"] = np.where(from_entry, entry[2], lon[safe])
         out["is_exit"] = is_exit
         out["is_last"] = np.arange(stop) == len(pdf) - 1
-        # One marker row (null seq) records that this (chunk, entry) was
-        # re-scanned even when it re-synchronised at once and replaced nothing.
-        marker = pdf.iloc[:1][keys + ["entry_seq"]].assign(
-            seq=None, anchor_seq=None, anchor_lat=None, anchor_lon=None, is_exit=None, is_last=False)
-        return pd.concat([out, marker], ignore_index=True)
+        if stop == 0:
+            # A marker row (null seq) records that this (chunk, entry) was
+            # re-scanned even though it re-synchronised at once.
+            return pdf.iloc[:1][keys + ["entry_seq"]].assign(
+                seq=None, anchor_seq=None, anchor_lat=None, anchor_lon=None, is_exit=None, is_last=False)
+        return out
 
     return fn
 

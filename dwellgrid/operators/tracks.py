@@ -89,20 +89,29 @@ def split_by_gap(fixes: DataFrame, gap_s: int = 1200, params: Params = DEFAULT)
                  F.count(F.lit(1)).alias("n_fixes")))
 
 
-def mode_runs(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Maximal stretches of consecutive fixes with the same normalised label.
-    Unlabelled fixes belong to no run and break runs."""
+def mode_run_fixes(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Labelled fixes with their run (user_id, run), whether they start it, and
+    the step from the previous fix of the run (step_m, step_s; 0 at a start)."""
     df = fixes.withColumn("mode", normalise_tag("label"))
-    df = with_previous(df, ["mode", "lat", "lon"], params)
+    df = with_previous(df, ["mode", "ts", "lat", "lon"], params)
     same = F.col("prev_mode").isNotNull() & (F.col("prev_mode") == F.col("mode"))
     df = df.withColumn("starts", F.col("mode").isNotNull() & ~F.coalesce(same, F.lit(False)))
     df = running_count(df, "starts", "run").filter(F.col("mode").isNotNull())
-    step = F.when(~F.col("starts"), haversine_m("prev_lat", "prev_lon", "lat", "lon")).otherwise(0.0)
+    return df.withColumns({
+        "step_m": F.when(~F.col("starts"), haversine_m("prev_lat", "prev_lon", "lat", "lon")).otherwise(0.0),
+        "step_s": F.when(~F.col("starts"), F.unix_seconds("ts") - F.unix_seconds("prev_ts")).otherwise(0),
+    })
+
+
+def mode_runs(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Maximal stretches of consecutive fixes with the same normalised label.
+    Unlabelled fixes belong to no run and break runs."""
+    df = mode_run_fixes(fixes, params)
     order = F.struct("ts", "seq")
     runs = (df.groupBy("user_id", "run")
             .agg(F.min_by("seq", order).alias("first_seq"), F.first("mode").alias("mode"),
                  F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.count(F.lit(1)).alias("n_fixes"), F.sum(step).alias("length_m")))
+                 F.count(F.lit(1)).alias("n_fixes"), F.sum("step_m").alias("length_m")))
     return runs.select("user_id", "first_seq", "mode", "start_ts", "end_ts", "n_fixes", "length_m",
                        (F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("duration_s"))
 
