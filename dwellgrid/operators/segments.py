@@ -8,9 +8,10 @@ fix itself anchors the next segment.  Distance is always measured from the
 anchor, never from the previous fix, so neither ``lag`` with a running sum nor a
 session window can express it.
 
-Scaling.  A single user may hold a large share of all rows, so a track is never
-processed as one task.  It is split into chunks of `chunk_s` seconds and cut in
-three Spark stages:
+Scaling.  A single user may hold a large share of all rows, so a long track is
+never processed as one task.  Tracks above a row threshold are split into time
+chunks of a bounded number of fixes (see `with_chunks`) and cut in three Spark
+stages:
 
 1. *Speculative scan* (parallel over (user, chunk) groups): each chunk is cut as
    if its first fix were an anchor, and summarised by its speculative end state
@@ -268,8 +269,33 @@ def _rescan_fn(lay: _Layout, rule: str, limit: float):
     return fn
 
 
+def with_chunks(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Add chunk_no, a per-user time chunk that never decreases along the track.
+
+    Users with more than `heavy_rows` fixes get chunks of about `chunk_rows`
+    fixes (their span divided evenly); all others are a single chunk 0.  The
+    heavy users are found by a partial count per user and broadcast, which is
+    bounded: there are at most (all fixes / heavy_rows) of them, and above
+    `max_heavy_users` every track is cut into fixed `chunk_s` chunks instead.
+    """
+    epoch = F.unix_seconds("ts")
+    stats = (fixes.groupBy("user_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(epoch).alias("lo"), F.max(epoch).alias("hi"))
+             .filter(F.col("n") > params.heavy_rows))
+    heavy = stats.select(
+        "user_id",
+        F.greatest(F.lit(1.0), (F.col("hi") - F.col("lo") + 1) * F.lit(float(params.chunk_rows)) / F.col("n"))
+        .alias("chunk_len")).checkpoint(eager=True)
+    if heavy.count() > params.max_heavy_users:
+        return fixes.withColumn("chunk_no", F.floor(epoch / F.lit(params.chunk_s)).cast("bigint"))
+    return (fixes.join(F.broadcast(heavy), "user_id", "left")
+            .withColumn("chunk_no", F.when(F.col("chunk_len").isNull(), F.lit(0).cast("bigint"))
+                        .otherwise(F.floor(epoch / F.col("chunk_len")).cast("bigint")))
+            .drop("chunk_len"))
+
+
 def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFAULT,
-                  lead: tuple = (), max_rounds: int | None = None) -> DataFrame:
+                  lead: tuple = (), max_rounds: int | None = None, cached: list | None = None) -> DataFrame:
     """Label each fix with the anchor of its segment.
 
     fixes: user_id, seq, ts, lat, lon (and the `lead` order columns); copies
@@ -277,6 +303,9 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
     (*lead, ts, seq).
 
     Returns user_id, *lead, chunk_no, seq, ts, lat, lon, anchor_seq, is_exit.
+    The speculative labels are cached for the rounds and the result; pass a
+    list as `cached` to receive them and unpersist them once the result (or
+    something derived from it) has been materialized.
     """
     if rule not in RULES:
         raise ValueError(f"unknown segmentation rule {rule!r}; expected one of {RULES}")
@@ -285,8 +314,7 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
     lay = _Layout(lead, tuple(fixes.schema[c].dataType for c in lead))
     keys, limit = lay.keys, float(params.distance_m)
 
-    chunked = (fixes.select("user_id", *lead, "seq", "ts", "lat", "lon")
-               .withColumn("chunk_no", F.floor(F.unix_seconds("ts") / F.lit(params.chunk_s)).cast("bigint")))
+    chunked = with_chunks(fixes.select("user_id", *lead, "seq", "ts", "lat", "lon"), params)
 
     # 1. speculative scan of every chunk from its own first fix
     spec = (chunked.groupBy(*keys)
@@ -303,7 +331,10 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
         F.col("last.anchor_seq").alias("end_seq"), F.col("last.anchor_lat").alias("end_lat"),
         F.col("last.anchor_lon").alias("end_lon"),
         (~F.col("last.is_exit") if rule == "include" else F.lit(True)).alias("end_open"),
-    ).persist()
+    )
+    summary = summary.persist()
+    if cached is not None:
+        cached += [spec, summary]
 
     known_schema = T.StructType(lay.key_fields() + [
         T.StructField("entry_seq", T.LongType()), T.StructField("end_seq", T.LongType()),
@@ -357,7 +388,8 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small per-round table (reliable checkpoint)."""
+    """Write a reused intermediate to the checkpoint folder and cut its lineage;
+    it keeps its partitioning and survives the loss of executors."""
     from dwellgrid.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -15,15 +15,22 @@ def segments_summary(labels: DataFrame, lead: tuple = ()) -> DataFrame:
     """One row per segment: first and last time by position, plain mean of the
     fixes' degrees, fix count.  Aggregates are partial, so a segment spanning
     many chunks is combined map-side before its shuffle."""
-    order = F.struct(*[F.col(c) for c in (*lead, "ts", "seq")])
+    if lead:
+        # Time may run backwards across lead groups: take times by position.
+        order = F.struct(*[F.col(c) for c in (*lead, "ts", "seq")])
+        first, last = F.min_by("ts", order), F.max_by("ts", order)
+    else:
+        # In (ts, seq) order the anchor has the least ts and the last fix the
+        # greatest, so plain min/max keep the aggregate hash-based.
+        first, last = F.min("ts"), F.max("ts")
     aggs = [
-        F.min_by("ts", order).alias("arrival"),
-        F.max_by("ts", order).alias("leave"),
+        first.alias("arrival"),
+        last.alias("leave"),
         F.avg("lat").alias("lat"),
         F.avg("lon").alias("lon"),
         F.count(F.lit(1)).alias("n_fixes"),
     ]
-    aggs += [F.min_by(c, order).alias(c) for c in lead]
+    aggs += [F.min_by(c, order).alias(c) for c in lead] if lead else []
     return (labels.groupBy("user_id", "anchor_seq").agg(*aggs)
             .withColumn("dwell_s", F.unix_seconds("leave") - F.unix_seconds("arrival")))
 
@@ -35,13 +42,24 @@ def stay_points(fixes: DataFrame, rule: str = "include", params: Params = DEFAUL
     A segment is a stay when its last fix is at least `min_dwell_s` after its
     anchor.  Columns: user_id, [lead...,] arrival, leave, lat, lon, n_fixes, dwell_s.
     """
-    seg = segments_summary(segment_fixes(fixes, rule, params, lead), lead)
-    return (seg.filter(F.col("dwell_s") >= params.min_dwell_s)
-            .select("user_id", *lead, "arrival", "leave", "lat", "lon", "n_fixes", "dwell_s"))
+    cached: list = []
+    seg = segments_summary(segment_fixes(fixes, rule, params, lead, cached=cached), lead)
+    stays = (seg.filter(F.col("dwell_s") >= params.min_dwell_s)
+             .select("user_id", *lead, "arrival", "leave", "lat", "lon", "n_fixes", "dwell_s"))
+    return _release(stays.checkpoint(eager=True), cached)
+
+
+def _release(result: DataFrame, cached: list) -> DataFrame:
+    """Unpersist intermediates once `result` has been materialized."""
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def trajectory_segments(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Every fix with its segment under the include rule, before the dwell test:
     seq, user_id, ts, segment_no, anchor_seq, is_exit."""
-    labels = number_segments(segment_fixes(fixes, "include", params))
-    return labels.select("seq", "user_id", "ts", "segment_no", "anchor_seq", "is_exit")
+    cached: list = []
+    labels = number_segments(segment_fixes(fixes, "include", params, cached=cached))
+    out = labels.select("seq", "user_id", "ts", "segment_no", "anchor_seq", "is_exit")
+    return _release(out.checkpoint(eager=True), cached)

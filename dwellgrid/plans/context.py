@@ -51,7 +51,7 @@ class Run:
 
     def stays(self, rule: str = "include") -> DataFrame:
         if rule not in self._stays:
-            self._stays[rule] = stay_points(self.valid, rule, self.params).checkpoint(eager=True)
+            self._stays[rule] = stay_points(self.valid, rule, self.params)
         return self._stays[rule]
 
     def stay_cells(self, rule: str = "include") -> DataFrame:

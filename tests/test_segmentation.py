@@ -43,12 +43,17 @@ def _sequential(pdf, rule):
 
 
 @pytest.mark.parametrize("rule", ["include", "exclude"])
-@pytest.mark.parametrize("chunk_s", [600, 3600, 10**9])
-def test_chunked_equals_sequential(spark, rule, chunk_s):
+@pytest.mark.parametrize("params", [
+    Params(heavy_rows=1, chunk_rows=20),      # every track in chunks of ~20 fixes
+    Params(heavy_rows=1, chunk_rows=400),
+    Params(heavy_rows=10**9),                 # one group per track
+    Params(heavy_rows=1, max_heavy_users=0, chunk_s=3600),  # fixed-time fallback
+])
+def test_chunked_equals_sequential(spark, rule, params):
     pdf = _track(3)
     df = spark.createDataFrame(pdf).selectExpr(
         "user_id", "seq", "timestamp_seconds(epoch) as ts", "lat", "lon")
-    labels = segment_fixes(df, rule, Params(chunk_s=chunk_s)).collect()
+    labels = segment_fixes(df, rule, params).collect()
     got = {r.seq: (r.anchor_seq, r.is_exit if rule == "include" else False) for r in labels}
     want = _sequential(pdf, rule)
     if rule == "exclude":
