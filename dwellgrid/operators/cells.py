@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.grid import band_scope, cell_x, cell_y, hash_scope, wrap_offsets
@@ -43,9 +43,10 @@ def with_scope(cells: DataFrame, scopes: str = "bands", n: int = 4) -> DataFrame
 
 
 def rank_cells(scoped: DataFrame) -> DataFrame:
-    """cell_rank: position from 1 within the scope, densest first, ties by (x, y)."""
-    w = Window.partitionBy("scope_id").orderBy(*cell_order())
-    return scoped.withColumn("cell_rank", F.row_number().over(w).cast("bigint"))
+    """cell_rank: position from 1 within the scope, densest first, ties by (x, y).
+    Computed with a distributed range sort, not a window per scope."""
+    from dwellgrid.operators.ranking import rank_in_order
+    return rank_in_order(scoped, "scope_id", cell_order(), "cell_rank")
 
 
 def grid_neighbours(scoped: DataFrame) -> DataFrame:

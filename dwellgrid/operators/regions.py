@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import footprint_columns
 from dwellgrid.functions.grid import is_grid_neighbour
-from dwellgrid.operators.cells import cell_order, grid_neighbours, symmetric_neighbours
+from dwellgrid.operators.cells import grid_neighbours, rank_cells, symmetric_neighbours
+from dwellgrid.operators.ranking import running_max_by_block
 from dwellgrid.params import DEFAULT, Params
 
 RULES = ("last_seed", "exclusive")
@@ -37,23 +38,27 @@ _SEED_T = "array<struct<x:bigint,y:bigint>>"
 
 
 def last_seed_seeds(scoped: DataFrame) -> DataFrame:
-    """Seeds of the last_seed rule: scope_id, seed_x, seed_y."""
-    w = Window.partitionBy("scope_id").orderBy(*cell_order())
-    near = F.lit(False)
+    """Seeds of the last_seed rule: scope_id, seed_x, seed_y.
+
+    Ranks come from a distributed sort; the "certain seed" test is an
+    equi-join of each cell with the ten cells ranked just before it; run ids are
+    a running maximum computed block by block.  No step sorts a whole scope in
+    one task.
+    """
+    ranked = rank_cells(scoped.select("scope_id", "cell_x", "cell_y", "n_stays")).checkpoint(eager=True)
     # The latest seed is among the ten cells ranked just before: a seed makes at
     # most the other cells of its 3x3 block skip (nine at the grid's last column).
-    for k in range(1, 11):
-        near = near | F.coalesce(
-            is_grid_neighbour(F.lag("cell_x", k).over(w), F.lag("cell_y", k).over(w),
-                              F.col("cell_x"), F.col("cell_y")), F.lit(False))
-    ranked = scoped.select(
-        "scope_id", "cell_x", "cell_y", "n_stays",
-        F.row_number().over(w).alias("cell_rank"),
-        (~near).alias("certain"),
-    )
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = ranked.withColumn(
-        "run", F.max(F.when(F.col("certain"), F.col("cell_rank"))).over(upto))
+    probes = ranked.select("scope_id", "cell_rank", "cell_x", "cell_y",
+                           F.explode(F.sequence(F.lit(1), F.lit(10))).alias("k"))
+    probes = probes.withColumn("prev_rank", F.col("cell_rank") - F.col("k"))
+    prev = ranked.select("scope_id", F.col("cell_rank").alias("prev_rank"),
+                         F.col("cell_x").alias("px"), F.col("cell_y").alias("py"))
+    near = (probes.join(prev, ["scope_id", "prev_rank"])
+            .filter(is_grid_neighbour("px", "py", "cell_x", "cell_y"))
+            .select("scope_id", "cell_rank").distinct().withColumn("near", F.lit(True)))
+    flagged = ranked.join(near, ["scope_id", "cell_rank"], "left")
+    runs = running_max_by_block(flagged, "scope_id", "cell_rank",
+                                F.when(F.col("near").isNull(), F.col("cell_rank")), "run")
     grouped = runs.groupBy("scope_id", "run").agg(
         F.sort_array(F.collect_list(F.struct("cell_rank", "cell_x", "cell_y"))).alias("cells"))
 
