@@ -45,7 +45,9 @@ def _norm(v):
 
 def _rows(df: pd.DataFrame, cols) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False, name=None)]
-    key = lambda r: tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in r)
+
+    def key(r):
+        return tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in r)
     return sorted(out, key=key)
 
 

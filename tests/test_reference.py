@@ -21,12 +21,10 @@ def test_job_matches_reference(spark, data_root, name):
     assert same_rows(actual, expected) is None
 
 
-def test_core_jobs_on_odd_rows(spark):
-    folder = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "testdata", "odd")
+def test_core_jobs_on_odd_rows(spark, data_root):
+    folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if not os.path.isdir(folder):
-        pytest.skip("no odd-row folder next to the test data")
+        pytest.skip("no odd-row folder in the test data")
     for name in ("parse_fixes", "stay_points", "stay_regions_banded", "stay_regions_exclusive"):
         expected = duck(folder).execute(SQL[name]).df()
         assert same_rows(JOBS[name](spark, folder).toPandas(), expected) is None, name
