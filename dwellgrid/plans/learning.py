@@ -10,11 +10,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import haversine_m
 from dwellgrid.operators import places as places_op
+from dwellgrid.operators.ranking import rank_in_order
 from dwellgrid.operators.tracks import mode_run_fixes
 from dwellgrid.plans.analyses import _visits
 from dwellgrid.plans.context import Run
@@ -67,9 +68,11 @@ def transport_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Dense integer ids for the distinct values of `cols` (ALS needs ints)."""
-    w = Window.orderBy(*cols)
-    return df.select(*cols).distinct().withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    """Dense integer ids for the distinct values of `cols` (ALS needs ints),
+    from a distributed sort rather than a single-partition window."""
+    d = df.select(*cols).distinct().withColumn("_all", F.lit(0))
+    ranked = rank_in_order(d, "_all", [F.asc(c) for c in cols], "_r")
+    return ranked.select(*cols, (F.col("_r") - 1).cast("int").alias(name))
 
 
 def region_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
