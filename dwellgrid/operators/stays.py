@@ -11,7 +11,7 @@ from dwellgrid.params import DEFAULT, Params
 STAY_COLUMNS = ["user_id", "arrival", "leave", "lat", "lon", "n_fixes", "dwell_s"]
 
 
-def segments_summary(labels: DataFrame, lead: tuple = ()) -> DataFrame:
+def segments_summary(labels: DataFrame, lead: tuple = (), with_tail: bool = False) -> DataFrame:
     """One row per segment: first and last time by position, plain mean of the
     fixes' degrees, fix count.  Aggregates are partial, so a segment spanning
     many chunks is combined map-side before its shuffle."""
@@ -31,21 +31,27 @@ def segments_summary(labels: DataFrame, lead: tuple = ()) -> DataFrame:
         F.count(F.lit(1)).alias("n_fixes"),
     ]
     aggs += [F.min_by(c, order).alias(c) for c in lead] if lead else []
+    if with_tail:
+        by_pos = F.struct(*[F.col(c) for c in (*lead, "ts", "seq")])
+        aggs += [F.max_by("seq", by_pos).alias("last_seq"), F.max_by("is_exit", by_pos).alias("closed")]
     return (labels.groupBy("user_id", "anchor_seq").agg(*aggs)
             .withColumn("dwell_s", F.unix_seconds("leave") - F.unix_seconds("arrival")))
 
 
 def stay_points(fixes: DataFrame, rule: str = "include", params: Params = DEFAULT,
-                lead: tuple = ()) -> DataFrame:
+                lead: tuple = (), with_tail: bool = False) -> DataFrame:
     """Stay points of valid fixes (user_id, seq, ts, lat, lon [, lead...]).
 
     A segment is a stay when its last fix is at least `min_dwell_s` after its
-    anchor.  Columns: user_id, [lead...,] arrival, leave, lat, lon, n_fixes, dwell_s.
+    anchor.  Columns: user_id, [lead...,] arrival, leave, lat, lon, n_fixes, dwell_s;
+    with `with_tail` also last_seq and closed (the segment ended at an exit fix,
+    so the fix after it anchors a new segment whatever comes later).
     """
     cached: list = []
-    seg = segments_summary(segment_fixes(fixes, rule, params, lead, cached=cached), lead)
+    seg = segments_summary(segment_fixes(fixes, rule, params, lead, cached=cached), lead, with_tail)
+    tail = ["last_seq", "closed"] if with_tail else []
     stays = (seg.filter(F.col("dwell_s") >= params.min_dwell_s)
-             .select("user_id", *lead, "arrival", "leave", "lat", "lon", "n_fixes", "dwell_s"))
+             .select("user_id", *lead, "arrival", "leave", "lat", "lon", "n_fixes", "dwell_s", *tail))
     return _release(stays.checkpoint(eager=True), cached)
 
 
