@@ -68,3 +68,11 @@ def test_sample_user_tracks_repeatable_and_whole(spark, data_root):
     assert a.count() == whole
     n = fixes.select("user_id").distinct().count()
     assert abs(len(users) - 0.2 * n) <= 3 * np.sqrt(0.2 * n) + 1
+
+
+def test_transport_mode_classifier_beats_half(spark, data_root):
+    from dwellgrid.plans import learning
+    out = learning.transport_mode_classifier(spark, os.path.join(data_root, "sf0.1")).toPandas()
+    assert (out.first_seq % 5 == 0).all()
+    if len(out) >= 50:
+        assert (out["mode"] == out["predicted"]).mean() >= 0.5
