@@ -129,3 +129,16 @@ def daily_mobility(fixes: DataFrame, stays: DataFrame, params: Params = DEFAULT)
             .select("user_id", "day", "n_fixes", "path_m",
                     F.coalesce("n_stays", F.lit(0)).alias("n_stays"),
                     F.coalesce("stay_s", F.lit(0)).cast("bigint").alias("stay_s")))
+
+
+def day_tracks(fixes: DataFrame) -> DataFrame:
+    """Per user and UTC day: the day's fixes as one array ordered by (ts, seq).
+
+    A group is one user-day, so its size is bounded by a day of logging, not
+    by how many fixes a user holds overall.  The list is built with partial
+    aggregation (map-side), then sorted once per group; structs compare field
+    by field, so sorting (ts, seq, lat, lon) orders by ts, then seq."""
+    point = F.struct("ts", "seq", "lat", "lon")
+    return (fixes.groupBy("user_id", F.to_date("ts").alias("day"))
+            .agg(F.sort_array(F.collect_list(point)).alias("track"))
+            .select("user_id", "day", F.size("track").cast("bigint").alias("n_fixes"), "track"))

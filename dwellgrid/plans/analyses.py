@@ -262,6 +262,14 @@ def tracks_split_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks_op.split_by_gap(run.fixes, 1200, run.params)
 
 
+def user_trajectory_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's valid fixes per UTC day as one time-ordered array: the
+    trajectory form map layers and replays read, cut by day so that no single
+    row or task has to hold a user's whole history."""
+    run = Run(spark, data_dir)
+    return tracks_op.day_tracks(run.fixes)
+
+
 def transport_mode_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     return tracks_op.mode_runs(run.fixes, run.params)

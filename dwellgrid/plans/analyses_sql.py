@@ -196,6 +196,11 @@ SELECT p.user_id, p.device, p.sampling_s, coalesce(m.n_gaps, 0) AS n_gaps, m.obs
        m.observed_s <> p.sampling_s AS mismatch
 FROM participants p JOIN n ON n.user_id = p.user_id AND n.n >= 2 LEFT JOIN m ON m.user_id = p.user_id"""
 
+USER_TRAJECTORY_DAYS_SQL = f"""
+SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS n_fixes,
+       list({{'ts': ts, 'seq': seq, 'lat': lat, 'lon': lon}} ORDER BY ts, seq) AS track
+FROM ({VALID_FIXES_SQL}) GROUP BY user_id, CAST(ts AS DATE)"""
+
 ANALYSES_SQL = {
     "user_region_visits": USER_REGION_VISITS_SQL,
     "region_popularity": REGION_POPULARITY_SQL,
