@@ -31,7 +31,9 @@ def rank_in_order(df: DataFrame, group: str, order: list[Column], out: str = "ra
     s = s.checkpoint(eager=True)  # fixes the ids even if a task is re-run
     parts = s.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per (partition, group): bounded by the partition count
+    # One row per (partition, group).  Range partitioning gives each partition
+    # a contiguous run of groups, so there are at most partitions + groups - 1
+    # rows; groups are the clustering scopes (a parameter), never data-sized.
     offsets = parts.select("_pid", group, "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     return (s.join(F.broadcast(offsets), ["_pid", group])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +75,29 @@ def _index(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     return ranked.select(*cols, (F.col("_r") - 1).cast("int").alias(name))
 
 
+def top_unseen_candidates(model: ALSModel, seen: DataFrame, side: str, k: int, light: int = 64) -> DataFrame:
+    """Scored candidates per row of one side of an ALS model (`side` is "user"
+    or "item"), without the pairs already in `seen`, containing that row's k
+    best unseen partners exactly.
+
+    Asking the model for k plus the number of pairs a row has already seen
+    leaves at least k unseen ones after the anti-join.  Rows are asked in two
+    tiers: those with at most `light` seen pairs (the many) ask for k plus the
+    largest count among them, the heavy few for k plus the overall largest, so
+    one heavy row does not enlarge every other row's request."""
+    user, item = model.getUserCol(), model.getItemCol()
+    who, what = (user, item) if side == "user" else (item, user)
+    recommend = model.recommendForUserSubset if side == "user" else model.recommendForItemSubset
+    n_seen = seen.groupBy(who).agg(F.count(F.lit(1)).alias("_n"))
+    m = n_seen.agg(F.max(F.when(F.col("_n") <= light, F.col("_n"))).alias("lo"), F.max("_n").alias("hi")).first()
+    lo, hi = int(m["lo"] or 0), int(m["hi"] or 0)
+    recs = recommend(n_seen.filter(F.col("_n") <= light).select(who), k + lo).unionByName(
+        recommend(n_seen.filter(F.col("_n") > light).select(who), k + hi))
+    return (recs.select(who, F.explode("recommendations").alias("r"))
+            .select(who, F.col(f"r.{what}").alias(what), F.col("r.rating").alias("score"))
+            .join(seen.select(who, what), [who, what], "left_anti"))
+
+
 def region_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each user, the k exclusive regions they have not visited with the
     highest implicit-feedback ALS score learned from all users' visits."""
@@ -85,11 +108,7 @@ def region_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> D
         F.col("user_id").cast("int").alias("user"), "item", F.col("n_visits").cast("float").alias("rating"))
     model = ALS(implicitPrefs=True, rank=10, maxIter=10, regParam=0.1, alpha=10.0, seed=7,
                 userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop").fit(data)
-    most = data.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(most))
-            .select("user", F.explode("recommendations").alias("r"))
-            .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-            .join(data.select("user", "item"), ["user", "item"], "left_anti"))
+    recs = top_unseen_candidates(model, data.select("user", "item"), "user", k)
     ranked = places_op.top_per_group(recs, "user", [F.desc("score"), F.asc("item")], k, "rec_rank")
     return ranked.join(items, "item").select(
         F.col("user").cast("bigint").alias("user_id"), "seed_x", "seed_y", "score",
@@ -109,16 +128,12 @@ def activity_recommendations(spark: SparkSession, data_dir: str, k: int = 3) ->
             .select("item", "act", F.col("n_notes").cast("float").alias("rating")))
     model = ALS(implicitPrefs=True, rank=5, maxIter=10, regParam=0.1, alpha=10.0, seed=7,
                 userCol="item", itemCol="act", ratingCol="rating", coldStartStrategy="drop").fit(data)
-    n_acts = acts.count()
-    n_regions = regions.count()
-    for_region = (model.recommendForAllUsers(n_acts).select("item", F.explode("recommendations").alias("r"))
-                  .select("item", F.col("r.act").alias("act"), F.col("r.rating").alias("score")))
-    for_act = (model.recommendForAllItems(min(n_regions, 10 + k)).select("act", F.explode("recommendations").alias("r"))
-               .select("act", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
     seen = data.select("item", "act")
-    a = places_op.top_per_group(for_region.join(seen, ["item", "act"], "left_anti"), "item",
+    for_region = top_unseen_candidates(model, seen, "user", k)
+    for_act = top_unseen_candidates(model, seen, "item", k)
+    a = places_op.top_per_group(for_region, "item",
                                 [F.desc("score"), F.asc("act")], k, "rank").withColumn("kind", F.lit("activity_for_region"))
-    b = places_op.top_per_group(for_act.join(seen, ["item", "act"], "left_anti"), "act",
+    b = places_op.top_per_group(for_act, "act",
                                 [F.desc("score"), F.asc("item")], k, "rank").withColumn("kind", F.lit("region_for_activity"))
     return (a.unionByName(b).join(regions, "item").join(acts, "act")
             .select("kind", "seed_x", "seed_y", "activity", "score", F.col("rank").cast("int")))
