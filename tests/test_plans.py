@@ -23,3 +23,11 @@ def test_no_slow_operators(spark, data_root, job):
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(core.fix_cell_density(spark, os.path.join(data_root, "sf0.001")))
     assert "alt" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_day_tracks_group_by_user_day_without_window(spark, data_root):
+    plan = _plan(analyses.user_trajectory_days(spark, os.path.join(data_root, "sf0.001")))
+    assert "Window" not in plan and "BatchEvalPython" not in plan
+    assert "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    schema = plan.split("ReadSchema")[1].split("\n")[0]
+    assert "label" not in schema and "alt" not in schema
