@@ -2,12 +2,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellgrid.llm import near_duplicates as near
+from dwellgrid.llm import piece_transducer, sliced_topk, token_counts
 from dwellgrid.llm.tables import documents
+from dwellgrid.llm.url_rules import UrlRule, judge_urls
+
+URL_RULES = [
+    UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/"),
+]
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles overlap by 85 percent or more."""
     return near.near_duplicates(documents(spark, data_dir), near.NearDuplicateRule(shingle_words=3, percent=85))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, checked by decoding them again."""
+    with open(_tokenizer("piece_bpe_32k.model", tokenizer_dir), "rb") as f:
+        coded = piece_transducer.encode_documents(documents(spark, data_dir).select("doc_id", "text"), f.read())
+    return coded.drop("text")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2048."""
+    with open(_tokenizer("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
+        return token_counts.count_tokens(documents(spark, data_dir), f.read())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth id."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return sliced_topk.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl may keep each page, by the longest rule that fits its URL."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
