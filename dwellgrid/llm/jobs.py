@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellgrid.llm import near_duplicates as near
-from dwellgrid.llm import piece_transducer, sliced_topk, token_counts
+from dwellgrid.llm import languages, personal_data, piece_transducer, sliced_topk, token_counts
 from dwellgrid.llm.tables import documents
-from dwellgrid.llm.url_rules import UrlRule, judge_urls
+from dwellgrid.llm.url_rules import UrlRule, host_and_path, judge_urls
 
 URL_RULES = [
     UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
@@ -49,3 +50,18 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl may keep each page, by the longest rule that fits its URL."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each page from its text, its declaration and its host."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    model = languages.train(documents(spark, data_dir))
+    host, _ = host_and_path(F.col("url"))
+    html = F.col("html")
+    found = languages.identify_languages(pages, model, languages.page_text(html), languages.declared_language(html), host)
+    return found.select("page_id", host.alias("host"), "language", "language_probability", "text_language")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a hash of the base kinds, and all spans."""
+    return personal_data.span_digest(personal_data.find_personal_data(documents(spark, data_dir).select("doc_id", "text")))
