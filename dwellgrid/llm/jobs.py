@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellgrid.llm import decontamination, languages
 from dwellgrid.llm import near_duplicates as near
-from dwellgrid.llm import languages, personal_data, piece_transducer, sliced_topk, token_counts
+from dwellgrid.llm import personal_data, piece_transducer, sliced_topk, token_counts
 from dwellgrid.llm.tables import documents
 from dwellgrid.llm.url_rules import UrlRule, host_and_path, judge_urls
 
@@ -65,3 +66,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, a hash of the base kinds, and all spans."""
     return personal_data.span_digest(personal_data.find_personal_data(documents(spark, data_dir).select("doc_id", "text")))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
