@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellgrid.llm.arrays import running_total
+
 @dataclass(frozen=True)
 class SpanKind:
     """One kind of personal data.
@@ -87,19 +89,6 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _running_total(values: Column, block: int = 512) -> Column:
-    """Sums up to and with each element of an array of longs, in blocks so that it stays linear."""
-    none = F.array().cast("array<bigint>")
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")),
-                         lambda b: F.slice(values, b * block + 1, F.lit(block)))
-    inner = F.transform(blocks, lambda x: F.aggregate(
-        x, none, lambda a, v: F.array_append(a, F.coalesce(F.get(a, F.size(a) - 1), F.lit(0)) + v)))
-    before = F.aggregate(inner, F.array(F.lit(0).cast("long")), lambda a, x: F.array_append(
-        a, F.get(a, F.size(a) - 1) + F.get(x, F.size(x) - 1)))
-    sums = F.flatten(F.zip_with(inner, F.slice(before, 1, F.size(inner)), lambda x, o: F.transform(x, lambda v: v + o)))
-    return F.when(F.size(values) > 0, sums).otherwise(none)
-
-
 def _searched(text: Column, kind: SpanKind) -> tuple[Column, Column]:
     """The matches of a pattern and the texts before each and after the last; no match where the marker is missing."""
     there = F.contains(text, F.lit(kind.marker)) if len(kind.marker) == 1 else text.rlike(kind.marker)
@@ -121,7 +110,7 @@ def _score(match: Column, gap: Column, kind: SpanKind) -> Column:
 def _confirmed(match: str, gap: str, kind: SpanKind, place: int) -> Column:
     """Spans of the confirmed matches of one kind; null without a match."""
     gaps = F.slice(gap, F.lit(1), F.size(match))
-    ends = _running_total(F.zip_with(gaps, match, lambda g, m: (F.length(g) + F.length(m)).cast("long")))
+    ends = running_total(F.zip_with(gaps, match, lambda g, m: (F.length(g) + F.length(m)).cast("long")))
     pairs = F.zip_with(gaps, match, lambda g, m: F.struct(g.alias("g"), m.alias("m")))
     spans = F.zip_with(pairs, ends, lambda x, end: F.struct(
         (end - F.length(x["m"])).alias("start"), F.lit(place).alias("place"), end.alias("end"),
