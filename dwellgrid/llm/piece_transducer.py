@@ -29,6 +29,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 SPACE = "▁"
 INFINITY = float("inf")
@@ -219,7 +220,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     own = ["piece_ids", "n_pieces", "round_trip"]
     kept = docs.select([c for c in docs.columns if c.lower() not in own])
     at = [c.lower() for c in kept.columns].index("text")
-    schema = kept.schema.add("piece_ids", "array<int>").add("n_pieces", "long").add("round_trip", "boolean")
+    schema = StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())),
+                         StructField("n_pieces", LongType()), StructField("round_trip", BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _transducer(model)
