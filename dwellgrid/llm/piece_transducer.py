@@ -219,7 +219,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     own = ["piece_ids", "n_pieces", "round_trip"]
     kept = docs.select([c for c in docs.columns if c.lower() not in own])
-    at = [c.lower() for c in kept.columns].index("text")
+    at, names = [c.lower() for c in kept.columns].index("text"), [*kept.columns, *own]
     schema = StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())),
                          StructField("n_pieces", LongType()), StructField("round_trip", BooleanType())])
 
@@ -236,7 +236,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(codes)))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids, pa.array(sizes), pa.array(same, pa.bool_())],
-                                                 [*kept.columns, *own])
+                                                 names)
 
     return kept.mapInArrow(run, schema)
 
