@@ -18,7 +18,8 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
+_FOLDED = _CODES.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -38,6 +39,20 @@ _FORWARD = _powers(_BASE, SLICE_BYTES)
 _BACKWARD = _powers(pow(_BASE, -1, 2**64), SLICE_BYTES)
 
 
+class RangeHashes:
+    """Hashes of any byte ranges of ``data``, equal for equal bytes wherever they stand."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _CODES):
+        n = len(data)
+        forward = _FORWARD if n <= SLICE_BYTES else _powers(_BASE, n)
+        self.backward = _BACKWARD if n <= SLICE_BYTES else _powers(pow(_BASE, -1, 2**64), n)
+        self.total = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(codes[data] * forward[:n], out=self.total[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.backward[start])
+
+
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The bytes of consecutive texts with their start offsets, at most ``limit`` bytes at a time.
 
@@ -67,11 +82,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | opens[1:]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    forward = _FORWARD if n <= SLICE_BYTES else _powers(_BASE, n)
-    backward = _BACKWARD if n <= SLICE_BYTES else _powers(pow(_BASE, -1, 2**64), n)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * forward[:n], out=total[1:])
-    return mix((total[end] - total[start]) * backward[start]), np.searchsorted(start, offsets)
+    return RangeHashes(data, _FOLDED).between(start, end), np.searchsorted(start, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.llm import decontamination, languages
 from dwellgrid.llm import near_duplicates as near
-from dwellgrid.llm import personal_data, piece_transducer, sliced_topk, token_counts
+from dwellgrid.llm import personal_data, piece_transducer, repeated_text, sliced_topk, token_counts
 from dwellgrid.llm.tables import documents
 from dwellgrid.llm.url_rules import UrlRule, host_and_path, judge_urls
 
@@ -71,3 +71,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return decontamination.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of 200-byte strings that occur elsewhere too."""
+    return repeated_text.remove_repeats(documents(spark, data_dir))
