@@ -7,6 +7,7 @@ space and tab to carriage return; A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    p = np.full(n, base, dtype=np.uint64)
+    p = np.full(max(1, n), base, dtype=np.uint64)
     p[0] = 1
     return np.multiply.accumulate(p)
 
 
-_FORWARD = _powers(_BASE, SLICE_BYTES)
-_BACKWARD = _powers(pow(_BASE, -1, 2**64), SLICE_BYTES)
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for a slice; made in each worker, too large to send."""
+    return _powers(_BASE, SLICE_BYTES), _powers(pow(_BASE, -1, 2**64), SLICE_BYTES)
 
 
 class RangeHashes:
@@ -44,8 +47,10 @@ class RangeHashes:
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = _CODES):
         n = len(data)
-        forward = _FORWARD if n <= SLICE_BYTES else _powers(_BASE, n)
-        self.backward = _BACKWARD if n <= SLICE_BYTES else _powers(pow(_BASE, -1, 2**64), n)
+        if n <= SLICE_BYTES:
+            forward, self.backward = _usual_powers()
+        else:
+            forward, self.backward = _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
         self.total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(codes[data] * forward[:n], out=self.total[1:])
 
