@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dwellgrid.llm.hashing import RangeHashes, byte_slices
 from dwellgrid.llm.tables import saved
@@ -133,10 +134,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
     apart = contexts.join(mixed, "anchor", "left_semi").select("one.*")
     ranges = F.collect_list(F.struct("low", "high")).alias("ranges")
-    strings = saved(_strings(texts.join(apart.groupBy("id").agg(ranges), "id")), "strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    edges = (strings.join(again, "string", "left_semi").groupBy("id", "family")
-             .agg(F.min("low").alias("low"), (F.max("low") + LENGTH).alias("high")).select("id", "low", "high"))
+    strings = _strings(texts.join(apart.groupBy("id").agg(ranges), "id"))
+    # Nearly all strings differ, so counting first and joining back would move them three times.
+    edges = (strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1")
+             .groupBy("id", "family").agg(F.min("low").alias("low"), (F.max("low") + LENGTH).alias("high")).select("id", "low", "high"))
     whole = (likely.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
              .select("id", "low", (F.col("high") + LENGTH).alias("high")))
     found = saved(whole.unionByName(edges).groupBy("id").agg(ranges), "repeated-ranges")
