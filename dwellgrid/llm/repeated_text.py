@@ -75,19 +75,22 @@ def _families(docs: DataFrame) -> DataFrame:
 
 
 def _strings(parts: DataFrame) -> DataFrame:
-    """One row per string of the ranges in ``parts`` (id, text, ranges of low and high)."""
+    """One row per string of the ranges in ``parts`` (id, text, ranges of low and high).
+
+    ``place`` is 256 times the string's start plus its distance from the start of its family.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for id_, text, ranges in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 hashes = RangeHashes(np.frombuffer(text.encode(), dtype=np.uint8))
                 low = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in ranges])
-                family = np.repeat([r["low"] for r in ranges], [r["high"] - r["low"] + 1 for r in ranges])
+                inside = np.concatenate([np.arange(r["high"] - r["low"] + 1) for r in ranges])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(low), id_)), pa.array(family), pa.array(low),
-                     pa.array(hashes.between(low, low + LENGTH).view(np.int64))], ["id", "family", "low", "string"])
+                    [pa.array(np.full(len(low), id_)), pa.array(256 * low + inside),
+                     pa.array(hashes.between(low, low + LENGTH).view(np.int64))], ["id", "place", "string"])
 
-    return parts.select("id", "text", "ranges").mapInArrow(run, "id long, family long, low long, string long")
+    return parts.select("id", "text", "ranges").mapInArrow(run, "id long, place long, string long")
 
 
 def _cut(text: bytes, ranges: list[dict]) -> tuple[int, int, str]:
@@ -137,9 +140,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     strings = _strings(texts.join(apart.groupBy("id").agg(ranges), "id"))
     # Nearly all strings differ, so counting first and joining back would move them three times.
     edges = (strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1")
+             .select("id", F.expr("place div 256").alias("low"), F.expr("place div 256 - place % 256").alias("family"))
              .groupBy("id", "family").agg(F.min("low").alias("low"), (F.max("low") + LENGTH).alias("high")).select("id", "low", "high"))
     whole = (likely.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
              .select("id", "low", (F.col("high") + LENGTH).alias("high")))
-    found = saved(whole.unionByName(edges).groupBy("id").agg(ranges), "repeated-ranges")
-
+    # In one plan with the strings, so that the texts dealt by id are used again.
+    found = whole.unionByName(edges).groupBy("id").agg(ranges)
     return _results(texts.join(found, "id", "left")).withColumnRenamed("id", "doc_id")
