@@ -193,11 +193,16 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     alone = (features.where("set_key is not null and doc_id is not null")
              .join(classes, (features.set_key == classes.set_key) & (features.doc_id == classes.first_id), "left_semi"))
     entries = alone.select("doc_id", F.explode("bands").alias("band")).distinct()
-    hubs = (entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("band", "hub"))
-    members = saved(entries.join(hubs, "band"), "buckets")
-
-    pairs = members.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    # The document that shares bands with the most others is the likely original of a group of
+    # copies; as the hub of all its buckets it links the group with one pair for each copy.
+    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(entries.join(sizes, "band"), "shared-bands")
+    weights = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    ranked = shared.select("band", "doc_id").join(weights, "doc_id").withColumn("order", F.struct(-F.col("weight"), "doc_id"))
+    hubs = ranked.groupBy("band").agg(F.min("order").alias("first")).select("band", F.col("first.doc_id").alias("hub"))
+    members = saved(ranked.join(hubs, "band"), "buckets")
+
+    pairs = members.where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     links, labels, step = None, None, 1
     while True:
         pairs = saved(pairs, "candidates")
@@ -228,15 +233,15 @@ def _open_pairs(members: DataFrame, labels: DataFrame, count: int) -> tuple[Data
     if "done" not in members.columns:
         members = members.withColumn("done", F.col("doc_id") == F.col("hub"))
     now = (members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-           .select("band", "hub", "doc_id", "done", F.coalesce("label", "doc_id").alias("label")))
-    main = now.groupBy("band").agg(F.min_by("label", "doc_id").alias("main"), F.min("label").alias("low"),
+           .select("band", "hub", "doc_id", "order", "done", F.coalesce("label", "doc_id").alias("label")))
+    main = now.groupBy("band").agg(F.min_by("label", "order").alias("main"), F.min("label").alias("low"),
                                    F.max("label").alias("high")).where("low != high").select("band", "main")
     open_ = saved(now.join(main, "band"), "open-buckets")
-    order = Window.partitionBy("band").orderBy("doc_id")
+    order = Window.partitionBy("band").orderBy("order")
     chosen = (open_.where("not done and label != main").withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= count).select("band", F.col("doc_id").alias("b"), F.col("label").alias("lb")))
     pairs = (open_.join(chosen, "band").where("label != lb and not (done and doc_id != hub)")
              .where("doc_id != hub").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
     left = (open_.join(chosen.select("band", F.col("b").alias("doc_id"), F.lit(True).alias("now")), ["band", "doc_id"], "left")
-            .select("band", "hub", "doc_id", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done")))
+            .select("band", "hub", "doc_id", "order", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done")))
     return left, pairs
