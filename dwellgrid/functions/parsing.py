@@ -26,7 +26,7 @@ def _c(x) -> Column:
 
 def strip(col) -> Column:
     """Remove surrounding white space (any kind, not only ASCII spaces)."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
 def parse_user(col="user") -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.parsing import parse_degrees, parse_time, parse_user
+from dwellgrid.operators.ranking import rank_in_order
 
 FIX_COLUMNS = ["seq", "user_id", "ts", "lat", "lon", "label"]
 
@@ -53,6 +54,20 @@ def parse_fixes(raw: DataFrame) -> DataFrame:
     return valid_fixes(raw).dropDuplicates(["seq"])
 
 
+def number_fixes(raw: DataFrame) -> DataFrame:
+    """Raw rows without line numbers, with ``seq`` by user, time and place.
+
+    Valid rows that are equal in these count as copies and are kept once;
+    invalid rows have no number.  The order of files and rows does not matter.
+    """
+    parsed = with_parsed_fields(raw)
+    keys = ["user_id", "ts", "lat_v", "lon_v"]
+    once = parsed.filter(_is_valid()).dropDuplicates(keys).withColumn("_all", F.lit(0)).drop("seq")
+    numbered = rank_in_order(once, "_all", [F.asc(c) for c in keys], "seq")
+    return numbered.select(raw.columns).unionByName(
+        parsed.filter(~_is_valid()).withColumn("seq", F.lit(None).cast("bigint")).select(raw.columns))
+
+
 def rejected_fixes(raw: DataFrame) -> DataFrame:
     """Invalid raw rows as given, with `failed`: the comma-separated bad fields."""
     p = with_parsed_fields(raw)

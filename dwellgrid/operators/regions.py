@@ -21,8 +21,6 @@ undecided set.  After the last round each cell goes to its best adjacent seed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from dwellgrid.functions.grid import is_grid_neighbour
 from dwellgrid.operators.cells import grid_neighbours, rank_cells, symmetric_neighbours
 from dwellgrid.operators.ranking import running_max_by_block
 from dwellgrid.params import DEFAULT, Params
+from dwellgrid.session import checkpoint_root
 
 RULES = ("last_seed", "exclusive")
 
@@ -89,45 +88,22 @@ def _priority():
     return F.struct((-F.col("n_stays")).alias("k"), F.col("cell_x").alias("x"), F.col("cell_y").alias("y"))
 
 
-def _fingerprint(scoped: DataFrame) -> str:
-    row = scoped.agg(F.count(F.lit(1)).alias("n"),
-                     F.bit_xor(F.xxhash64("scope_id", "cell_x", "cell_y", "n_stays")).alias("h")).first()
-    return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
-
-
-def exclusive_seeds(scoped: DataFrame, state_dir: str | None = None) -> DataFrame:
+def exclusive_seeds(scoped: DataFrame) -> DataFrame:
     """Seeds of the exclusive rule, computed in rounds: scope_id, cell_x, cell_y, n_stays, status.
 
-    status is 'S' for seeds and 'D' for cells used by a seed.  When
-    `state_dir` is given each finished round is written below it (keyed by a
-    fingerprint of the input cells) and a restarted run resumes from the last
-    finished round.  The loop only ends when no cell is undecided; there is no
-    round limit and no partial result.
+    status is 'S' for seeds and 'D' for cells used by a seed.  Each round is
+    checkpointed, so a lost executor costs one round.  The loop only ends when no
+    cell is undecided; there is no round limit and no partial result.
     """
-    from dwellgrid.session import checkpoint_root, list_dirs, path_exists
-
-    spark = scoped.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(scoped.sparkSession)
     cells = scoped.select("scope_id", "cell_x", "cell_y", "n_stays")
     edges = symmetric_neighbours(cells).checkpoint(eager=True)
     key = ["scope_id", "cell_x", "cell_y"]
-    base = None
-    state, rnd = None, 0
-    if state_dir:
-        base = f"{state_dir.rstrip('/')}/{_fingerprint(cells)}"
-        done = [d for d in list_dirs(spark, base)
-                if d.startswith("round=") and path_exists(spark, f"{base}/{d}/_SUCCESS")]
-        if done:
-            last = max(done, key=lambda d: int(d.split("=")[1]))
-            rnd = int(last.split("=")[1])
-            state = spark.read.parquet(f"{base}/{last}")
-    if state is None:
-        state = cells.withColumn("status", F.lit("U"))
+    state = cells.withColumn("status", F.lit("U"))
     while True:
         und = state.filter(F.col("status") == "U")
         if und.isEmpty():
             break
-        rnd += 1
         und_b = und.select(F.col("scope_id"), F.col("cell_x").alias("nb_x"), F.col("cell_y").alias("nb_y"),
                            _priority().alias("nb_prio"))
         best = (edges.join(und_b, ["scope_id", "nb_x", "nb_y"])
@@ -144,19 +120,14 @@ def exclusive_seeds(scoped: DataFrame, state_dir: str | None = None) -> DataFram
                  .withColumn("status", F.when((F.col("status") == "U") & F.col("new").isNotNull(),
                                               F.col("new")).otherwise(F.col("status")))
                  .drop("new"))
-        if base:
-            path = f"{base}/round={rnd:06d}"
-            state.write.mode("overwrite").parquet(path)
-            state = spark.read.parquet(path)
-        else:
-            state = state.checkpoint(eager=True)
+        state = state.checkpoint(eager=True)
     return state
 
 
-def region_cells_exclusive(scoped: DataFrame, state_dir: str | None = None) -> DataFrame:
+def region_cells_exclusive(scoped: DataFrame) -> DataFrame:
     """Seed and member cells under the exclusive rule:
     scope_id, seed_x, seed_y, cell_x, cell_y.  Every cell appears exactly once."""
-    state = exclusive_seeds(scoped, state_dir)
+    state = exclusive_seeds(scoped)
     key = ["scope_id", "cell_x", "cell_y"]
     seeds = state.filter(F.col("status") == "S").select(*key, "n_stays")
     edges = symmetric_neighbours(state.select(*key, "n_stays"))

@@ -9,9 +9,10 @@ anchor, never from the previous fix, so neither ``lag`` with a running sum nor a
 session window can express it.
 
 Scaling.  A single user may hold a large share of all rows, so a long track is
-never processed as one task.  Tracks above a row threshold are split into time
-chunks of a bounded number of fixes (see `with_chunks`) and cut in three Spark
-stages:
+never processed as one task.  All fixes are range-partitioned in track order, so a
+partition holds a bounded number of them whatever their clocks say, and each
+user's part of a partition is a chunk (see `with_chunks`).  Chunks are cut in
+three Spark stages:
 
 1. *Speculative scan* (parallel over (user, chunk) groups): each chunk is cut as
    if its first fix were an anchor, and summarised by its speculative end state
@@ -149,7 +150,7 @@ class _Layout:
 def _labels_schema(lay: _Layout) -> T.StructType:
     return T.StructType(lay.key_fields() + [
         T.StructField("seq", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts", T.LongType()),
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
         T.StructField("anchor_seq", T.LongType()),
@@ -269,37 +270,27 @@ def _rescan_fn(lay: _Layout, rule: str, limit: float):
     return fn
 
 
-def with_chunks(fixes: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Add chunk_no, a per-user time chunk that never decreases along the track.
+def with_chunks(fixes: DataFrame, params: Params = DEFAULT, lead: tuple = ()) -> DataFrame:
+    """Add chunk_no, which never decreases along a user's track; ts becomes microseconds.
 
-    Users with more than `heavy_rows` fixes get chunks of about `chunk_rows`
-    fixes (their span divided evenly); all others are a single chunk 0.  The
-    heavy users are found by a partial count per user and broadcast, which is
-    bounded: there are at most (all fixes / heavy_rows) of them, and above
-    `max_heavy_users` every track is cut into fixed `chunk_s` chunks instead.
+    The typed fixes are saved first, as range partitioning reads its input twice.
+    A partition holds about `chunk_rows` fixes, and copies of a row fall into the
+    same one.  Times are passed on as integers because the scan's tables hold
+    only the years 1677 to 2262.
     """
-    epoch = F.unix_seconds("ts")
-    stats = (fixes.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(epoch).alias("lo"), F.max(epoch).alias("hi"))
-             .filter(F.col("n") > params.heavy_rows))
-    heavy = stats.select(
-        "user_id",
-        F.greatest(F.lit(1.0), (F.col("hi") - F.col("lo") + 1) * F.lit(float(params.chunk_rows)) / F.col("n"))
-        .alias("chunk_len")).checkpoint(eager=True)
-    if heavy.count() > params.max_heavy_users:
-        return fixes.withColumn("chunk_no", F.floor(epoch / F.lit(params.chunk_s)).cast("bigint"))
-    return (fixes.join(F.broadcast(heavy), "user_id", "left")
-            .withColumn("chunk_no", F.when(F.col("chunk_len").isNull(), F.lit(0).cast("bigint"))
-                        .otherwise(F.floor(epoch / F.col("chunk_len")).cast("bigint")))
-            .drop("chunk_len"))
+    typed = _materialize(fixes.withColumn("ts", F.unix_micros("ts")))
+    parts = max(1, -(-typed.count() // params.chunk_rows))
+    dealt = typed.repartitionByRange(parts, "user_id", *lead, "ts", "seq")
+    return _materialize(dealt.withColumn("chunk_no", F.spark_partition_id().cast("bigint")))
 
 
 def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFAULT,
-                  lead: tuple = (), max_rounds: int | None = None, cached: list | None = None) -> DataFrame:
+                  lead: tuple = (), cached: list | None = None) -> DataFrame:
     """Label each fix with the anchor of its segment.
 
     fixes: user_id, seq, ts, lat, lon (and the `lead` order columns); copies
-    sharing (user_id, lead, seq) are removed.  Fixes are ordered per user by
+    sharing (user_id, lead, seq) are removed.  Different fixes of a user need
+    different seqs, also across `lead`, as anchors are known by them.  Fixes are ordered per user by
     (*lead, ts, seq).
 
     Returns user_id, *lead, chunk_no, seq, ts, lat, lon, anchor_seq, is_exit.
@@ -314,7 +305,7 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
     lay = _Layout(lead, tuple(fixes.schema[c].dataType for c in lead))
     keys, limit = lay.keys, float(params.distance_m)
 
-    chunked = with_chunks(fixes.select("user_id", *lead, "seq", "ts", "lat", "lon"), params)
+    chunked = with_chunks(fixes.select("user_id", *lead, "seq", "ts", "lat", "lon"), params, lead)
 
     # 1. speculative scan of every chunk from its own first fix
     spec = (chunked.groupBy(*keys)
@@ -342,7 +333,6 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
         T.StructField("end_open", T.BooleanType())])
     known = spark.createDataFrame([], known_schema)
     rescans = None
-    rounds = 0
     while True:
         # 2. walk the chunk summaries of each user, carrying the entering anchor
         plan = (summary.groupBy("user_id").cogroup(known.groupBy("user_id"))
@@ -365,9 +355,6 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
             F.col("anchor_lat").alias("end_lat"), F.col("anchor_lon").alias("end_lon"),
             (~F.col("is_exit") if rule == "include" else F.lit(True)).alias("end_open"))
         known = _materialize(known.unionByName(ends))
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError("segmentation did not converge within max_rounds")
 
     labels = spec.join(plan, keys)
     if rescans is not None:
@@ -381,7 +368,7 @@ def segment_fixes(fixes: DataFrame, rule: str = "include", params: Params = DEFA
                                      "r_exit": F.lit(None).cast("boolean")})
     absorbed = F.col("mode") == "absorb"
     return labels.select(
-        *keys, "seq", "ts", "lat", "lon",
+        *keys, "seq", F.timestamp_micros("ts").alias("ts"), "lat", "lon",
         F.when(absorbed, F.col("entry_seq")).otherwise(F.coalesce("r_anchor", "anchor_seq")).alias("anchor_seq"),
         F.when(absorbed, F.lit(False)).otherwise(F.coalesce("r_exit", "is_exit")).alias("is_exit"),
     )

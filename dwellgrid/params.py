@@ -40,20 +40,14 @@ class Params:
     min_dwell_s: int = 1200  # a segment lasting at least this long is a stay
     min_region_stays: int = 3  # regions with fewer stay points are dropped
     n_scopes: int = 4  # latitude bands or hash buckets clustered separately
-    # Tracks longer than `heavy_rows` fixes are cut into time chunks of about
-    # `chunk_rows` fixes, scanned in parallel; shorter tracks are one group.
-    heavy_rows: int = 200_000
-    chunk_rows: int = 50_000
-    # At most this many heavy users are broadcast to the chunking step; with
-    # more, every track is cut into fixed chunks of `chunk_s` seconds instead.
-    max_heavy_users: int = 200_000
-    chunk_s: int = 6 * 3600
+    chunk_rows: int = 50_000  # fixes scanned together; longer tracks are scanned in parallel chunks
+    chunk_s: int = 6 * 3600  # time blocks in which running values along a track are computed
 
     def __post_init__(self):
         if not 1 <= self.n_scopes <= GRID_ROWS:
             raise ValueError(f"n_scopes must be in [1, {GRID_ROWS}], got {self.n_scopes}")
-        if self.chunk_s <= 0 or self.chunk_rows <= 0 or self.heavy_rows <= 0:
-            raise ValueError("chunk_s, chunk_rows and heavy_rows must be positive")
+        if self.chunk_s <= 0 or self.chunk_rows <= 0:
+            raise ValueError("chunk_s and chunk_rows must be positive")
 
 
 DEFAULT = Params()

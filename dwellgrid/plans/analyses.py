@@ -241,8 +241,9 @@ def sample_user_tracks(spark: SparkSession, data_dir: str, fraction: float = 0.0
     decided by a hash of the id and seed) with their complete valid tracks."""
     run = Run(spark, data_dir)
     bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_000))
-    return run.fixes.filter(bucket < int(fraction * 1_000_000)).select(
-        "seq", "user_id", "ts", "lat", "lon", "label")
+    # Filter before copies are removed, so that only the sample is shuffled.
+    sample = run.valid.filter(bucket < int(fraction * 1_000_000)).dropDuplicates(["seq"])
+    return sample.select("seq", "user_id", "ts", "lat", "lon", "label")
 
 
 # ---------------------------------------------------------------- track steps

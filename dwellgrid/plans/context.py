@@ -24,10 +24,12 @@ class Run:
     once and survives executor loss without recomputing the segmentation.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, params: Params = DEFAULT, raw: DataFrame | None = None):
         use_utc(spark)
         checkpoint_root(spark)
         self.spark, self.data_dir, self.params = spark, data_dir, params
+        if raw is not None:
+            self.raw = raw
         self._stays: dict[str, DataFrame] = {}
         self._region_cells: dict[tuple, DataFrame] = {}
 
@@ -71,8 +73,7 @@ class Run:
             if region_rule == "last_seed":
                 rc = regions_op.region_cells_last_seed(scoped)
             elif region_rule == "exclusive":
-                state_dir = f"{checkpoint_root(self.spark)}/exclusive-rounds"
-                rc = regions_op.region_cells_exclusive(scoped, state_dir)
+                rc = regions_op.region_cells_exclusive(scoped)
             else:
                 raise ValueError(f"unknown region rule {region_rule!r}; expected one of {regions_op.RULES}")
             self._region_cells[key] = rc.checkpoint(eager=True)
@@ -93,6 +94,3 @@ class Run:
     def towns(self) -> DataFrame:
         return self.table("towns")
 
-
-def zero_if_null(*cols):
-    return [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in cols]

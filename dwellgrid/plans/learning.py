@@ -103,15 +103,15 @@ def region_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> D
     highest implicit-feedback ALS score learned from all users' visits."""
     run = Run(spark, data_dir)
     visits = _visits(run).checkpoint(eager=True)
-    items = _index(visits, ["seed_x", "seed_y"], "item")
-    data = visits.join(items, ["seed_x", "seed_y"]).select(
-        F.col("user_id").cast("int").alias("user"), "item", F.col("n_visits").cast("float").alias("rating"))
+    items, users = _index(visits, ["seed_x", "seed_y"], "item"), _index(visits, ["user_id"], "user")
+    data = visits.join(items, ["seed_x", "seed_y"]).join(users, "user_id").select(
+        "user", "item", F.col("n_visits").cast("float").alias("rating"))
     model = ALS(implicitPrefs=True, rank=10, maxIter=10, regParam=0.1, alpha=10.0, seed=7,
                 userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop").fit(data)
     recs = top_unseen_candidates(model, data.select("user", "item"), "user", k)
     ranked = places_op.top_per_group(recs, "user", [F.desc("score"), F.asc("item")], k, "rec_rank")
-    return ranked.join(items, "item").select(
-        F.col("user").cast("bigint").alias("user_id"), "seed_x", "seed_y", "score",
+    return ranked.join(items, "item").join(users, "user").select(
+        "user_id", "seed_x", "seed_y", "score",
         F.col("rec_rank").cast("int"))
 
 

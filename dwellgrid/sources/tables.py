@@ -8,6 +8,7 @@ judged by the parsing rules instead of failing the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_FIXES_SCHEMA = T.StructType([
@@ -86,15 +87,12 @@ def read_raw_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gps_fixes")
 
 
-def read_trajectories_csv(spark: SparkSession, path: str, keep_label: bool = True) -> DataFrame:
-    """Read a header CSV export of raw fixes with every field as text.
+def read_trajectories_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of header CSV exports of raw fixes with every field as text.
 
-    Columns are matched by name; ``label`` is dropped unless ``keep_label``.
-    A file without ``seq`` gets none (the parsers then order ties by position).
+    Columns are matched by name; ``alt`` and ``label`` may be missing.  ``seq``
+    is null where the export has none; `number_fixes` gives such rows numbers.
     """
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    if "seq" in df.columns:
-        df = df.withColumn("seq", df["seq"].cast("bigint"))
-    if not keep_label and "label" in df.columns:
-        df = df.drop("label")
-    return df
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in RAW_FIXES_SCHEMA])

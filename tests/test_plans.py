@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from dwellgrid.plans import analyses, core
+from dwellgrid.params import Params
+from dwellgrid.plans import analyses, core, pipeline
+from dwellgrid.sources.results import write_trajectories
+from dwellgrid.sources.tables import read_raw_fixes
 
 
 def _plan(df) -> str:
@@ -31,3 +34,12 @@ def test_day_tracks_group_by_user_day_without_window(spark, data_root):
     assert "ObjectHashAggregate" in plan or "SortAggregate" in plan
     schema = plan.split("ReadSchema")[1].split("\n")[0]
     assert "label" not in schema and "alt" not in schema
+
+
+def test_csv_exports_give_the_same_regions(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    expected = sorted(map(tuple, pipeline.mine_stay_regions(spark, folder, str(tmp_path / "a"), params=Params(n_scopes=8)).collect()))
+    assert expected
+    write_trajectories(read_raw_fixes(spark, folder), str(tmp_path / "csv"))
+    found = pipeline.mine_stay_regions(spark, folder, str(tmp_path / "b"), params=Params(n_scopes=8), csv_dir=str(tmp_path / "csv"))
+    assert sorted(map(tuple, found.collect())) == expected

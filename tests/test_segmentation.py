@@ -1,13 +1,20 @@
 """The chunked segmentation equals one sequential scan of each whole track."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from dwellgrid.operators.segments import scan_track, segment_fixes
+from dwellgrid.functions.parsing import parse_time, parse_user
+from dwellgrid.operators.datasets import enlarge
+from dwellgrid.operators.segments import scan_track, segment_fixes, with_chunks
+from dwellgrid.operators.stays import stay_points
 from dwellgrid.params import Params
+from dwellgrid.plans.pipeline import stay_points_on_enlarged
+from dwellgrid.sources.tables import read_raw_fixes
 
 
 def _track(seed, n_users=3, n=1500):
@@ -44,10 +51,9 @@ def _sequential(pdf, rule):
 
 @pytest.mark.parametrize("rule", ["include", "exclude"])
 @pytest.mark.parametrize("params", [
-    Params(heavy_rows=1, chunk_rows=20),      # every track in chunks of ~20 fixes
-    Params(heavy_rows=1, chunk_rows=400),
-    Params(heavy_rows=10**9),                 # one group per track
-    Params(heavy_rows=1, max_heavy_users=0, chunk_s=3600),  # fixed-time fallback
+    Params(chunk_rows=20),
+    Params(chunk_rows=400),
+    Params(),  # one chunk per track
 ])
 def test_chunked_equals_sequential(spark, rule, params):
     pdf = _track(3)
@@ -65,3 +71,33 @@ def test_unknown_rule_rejected(spark):
     df = spark.createDataFrame([(1, 1, dt.datetime(2021, 1, 1), 0.0, 0.0)], "user_id long, seq long, ts timestamp, lat double, lon double")
     with pytest.raises(ValueError):
         segment_fixes(df, "sideways")
+
+
+def test_chunks_stay_even_with_a_wrong_clock(spark):
+    # Made-up track: one fix dated 1980 among fixes of one day.
+    df = spark.range(10_000).selectExpr("1L as user_id", "id as seq", "0D as lat", "0D as lon",
+                                        "timestamp_seconds(if(id = 5, 315532800, 1600000000 + id)) as ts")
+    sizes = [r["count"] for r in with_chunks(df, Params(chunk_rows=500)).groupBy("chunk_no").count().collect()]
+    assert max(sizes) < 1500
+
+
+def test_times_of_all_years_pass(spark):
+    df = spark.sql("""select 1L user_id, id seq, 40D lat, 116D lon, try_to_timestamp(t) ts from values
+        (1L, '0001-01-01 00:00:00'), (2L, '0001-01-01 01:00:00'), (3L, '9999-12-31 23:00:00') as v(id, t)""")
+    row = stay_points(df).selectExpr("string(arrival) a", "string(leave) b", "n_fixes").first()
+    assert tuple(row) == ("0001-01-01 00:00:00", "9999-12-31 23:00:00", 3)
+
+
+def test_enlarged_tracks_equal_a_sequential_scan(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    raw = enlarge(read_raw_fixes(spark, folder)).select(
+        "seq", parse_user("user").alias("user"), F.unix_seconds(parse_time("time")).alias("t"), "lat", "lon", "copy_id").dropna()
+    want = []
+    for user, g in raw.dropDuplicates(["copy_id", "seq"]).toPandas().sort_values(["copy_id", "t", "seq"]).groupby("user"):
+        idx, _, _ = scan_track(g["lat"].to_numpy(), g["lon"].to_numpy(), np.arange(len(g)))
+        for a in np.unique(idx):
+            t = g["t"].to_numpy()[idx == a]
+            if t[-1] - t[0] >= 1200:
+                want.append((user, int(g["copy_id"].iloc[a]), int(t[0]), int(t[-1]), len(t)))
+    got = stay_points_on_enlarged(spark, folder).selectExpr("user_id", "copy_id", "unix_seconds(arrival)", "unix_seconds(leave)", "n_fixes")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
