@@ -14,21 +14,22 @@ ranked cells into short independent runs, which are resolved with a JVM-side
 ``exclusive``: the densest unused cell seeds, and it and its unused neighbours
 become used.  This is the lexicographically first maximal independent set of
 the (symmetric) neighbour graph under the density order, computed in parallel
-rounds (Blelloch, Fineman and Shun, SPAA 2012): an undecided cell that beats all
-its undecided neighbours is a seed, and it and its neighbours leave the
-undecided set.  After the last round each cell goes to its best adjacent seed.
+rounds (after Blelloch, Fineman and Shun, SPAA 2012).  A round settles every
+square of the grid as far as the cells around it allow.  After the last round
+each cell goes to its best adjacent seed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import footprint_columns
 from dwellgrid.functions.grid import is_grid_neighbour
 from dwellgrid.operators.cells import grid_neighbours, rank_cells, symmetric_neighbours
 from dwellgrid.operators.ranking import running_max_by_block
-from dwellgrid.params import DEFAULT, Params
+from dwellgrid.params import DEFAULT, GRID_COLS, Params
 from dwellgrid.session import checkpoint_root
 
 RULES = ("last_seed", "exclusive")
@@ -88,40 +89,59 @@ def _priority():
     return F.struct((-F.col("n_stays")).alias("k"), F.col("cell_x").alias("x"), F.col("cell_y").alias("y"))
 
 
-def exclusive_seeds(scoped: DataFrame) -> DataFrame:
+def settle_tiles(cells: DataFrame, tile: int) -> DataFrame:
+    """Decide the undecided cells of every square of `tile` x `tile` cells.
+
+    Each square also gets the cells around its border.  Its cells are visited
+    densest first: one next to a seed is used; one whose denser neighbours are
+    all used is a seed; one next to a denser undecided cell stays undecided.
+    Returns the cells that were undecided, with their new status.
+    """
+    columns = ["scope_id", "cell_x", "cell_y", "n_stays", "status"]
+
+    def visit(square: pd.DataFrame) -> pd.DataFrame:
+        square = square.sort_values(["n_stays", "cell_x", "cell_y"], ascending=[False, True, True])
+        own = (square["cell_x"] // tile == square["tile_x"]) & (square["cell_y"] // tile == square["tile_y"])
+        seen = {}
+        for x, y, status, inside in zip(*(s.tolist() for s in (square["cell_x"], square["cell_y"], square["status"], own))):
+            if status == "U":
+                around = {seen.get(((x + i) % (GRID_COLS + 1), y + j)) for i in (-1, 0, 1) for j in (-1, 0, 1)}
+                if "S" in around:
+                    status = "D"
+                elif inside and "U" not in around:
+                    status = "S"
+            seen[x, y] = status
+        undecided = own & (square["status"] == "U")
+        return square.assign(status=list(seen.values()))[undecided][columns]
+
+    def squares(places: list) -> Column:
+        return F.explode(F.array_distinct(F.array(*[F.floor(p / tile) for p in places])))
+
+    dealt = (cells.select(*columns, squares([F.pmod(F.col("cell_x") + d, F.lit(GRID_COLS + 1)) for d in (-1, 0, 1)]).alias("tile_x"))
+             .select("*", squares([F.col("cell_y") + d for d in (-1, 0, 1)]).alias("tile_y")))
+    return dealt.groupBy("scope_id", "tile_x", "tile_y").applyInPandas(
+        visit, "scope_id long, cell_x long, cell_y long, n_stays long, status string")
+
+
+def exclusive_seeds(scoped: DataFrame, tile: int = 512) -> DataFrame:
     """Seeds of the exclusive rule, computed in rounds: scope_id, cell_x, cell_y, n_stays, status.
 
-    status is 'S' for seeds and 'D' for cells used by a seed.  Each round is
-    checkpointed, so a lost executor costs one round.  The loop only ends when no
-    cell is undecided; there is no round limit and no partial result.
+    status is 'S' for seeds and 'D' for cells used by a seed.  A round settles
+    whole squares of the grid, so a chain of cells that wait for each other takes
+    one round for each square it crosses.  Only undecided cells and the newest
+    seeds go into the next round.  Each round is checkpointed, so a lost executor
+    costs one round.  The loop only ends when no cell is undecided.
     """
     checkpoint_root(scoped.sparkSession)
-    cells = scoped.select("scope_id", "cell_x", "cell_y", "n_stays")
-    edges = symmetric_neighbours(cells).checkpoint(eager=True)
-    key = ["scope_id", "cell_x", "cell_y"]
-    state = cells.withColumn("status", F.lit("U"))
+    cells = scoped.select("scope_id", "cell_x", "cell_y", "n_stays").withColumn("status", F.lit("U"))
+    settled = None
     while True:
-        und = state.filter(F.col("status") == "U")
-        if und.isEmpty():
-            break
-        und_b = und.select(F.col("scope_id"), F.col("cell_x").alias("nb_x"), F.col("cell_y").alias("nb_y"),
-                           _priority().alias("nb_prio"))
-        best = (edges.join(und_b, ["scope_id", "nb_x", "nb_y"])
-                .groupBy(*key).agg(F.min("nb_prio").alias("best_nb")))
-        seeds = (und.join(best, key, "left")
-                 .filter(F.col("best_nb").isNull() | (_priority() < F.col("best_nb")))
-                 .select(*key))
-        dominated = (edges.join(seeds, key, "left_semi")
-                     .select("scope_id", F.col("nb_x").alias("cell_x"), F.col("nb_y").alias("cell_y"))
-                     .distinct())
-        change = (seeds.withColumn("new", F.lit("S"))
-                  .unionByName(dominated.join(seeds, key, "left_anti").withColumn("new", F.lit("D"))))
-        state = (state.join(change, key, "left")
-                 .withColumn("status", F.when((F.col("status") == "U") & F.col("new").isNotNull(),
-                                              F.col("new")).otherwise(F.col("status")))
-                 .drop("new"))
-        state = state.checkpoint(eager=True)
-    return state
+        now = settle_tiles(cells, tile).checkpoint(eager=True)
+        decided = now.filter(F.col("status") != "U")
+        settled = decided if settled is None else settled.unionByName(decided)
+        if now.filter(F.col("status") == "U").isEmpty():
+            return settled
+        cells = now.filter(F.col("status") != "D")
 
 
 def region_cells_exclusive(scoped: DataFrame) -> DataFrame:
