@@ -223,14 +223,13 @@ def fix_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each kind of problem in the raw fixes (seven rows)."""
     run = Run(spark, data_dir)
     p = field_problems(run.raw)
-    counts = p.agg(
-        *[F.sum(F.col(k).cast("bigint")).alias(k) for k in ("bad_time", "bad_lat", "bad_lon", "bad_user")],
-        (F.count(F.lit(1)) - F.countDistinct("seq")).alias("repeated"),
-        F.countDistinct(F.when(F.col("valid") & ((F.abs("lat") > 90) | (F.abs("lon") > 180)), F.col("seq")))
-        .alias("out_of_range"),
-        F.countDistinct(F.when(F.col("valid") & (F.col("lat") == 0) & (F.col("lon") == 0), F.col("seq")))
-        .alias("zero_position"),
-    )
+    fields = ("bad_time", "bad_lat", "bad_lon", "bad_user")
+    # Copies share their seq, so one grouping by it serves all distinct counts.
+    lines = p.groupBy("seq").agg(
+        *[F.sum(F.col(k).cast("bigint")).alias(k) for k in fields], (F.count(F.lit(1)) - 1).alias("repeated"),
+        F.max((F.col("valid") & ((F.abs("lat") > 90) | (F.abs("lon") > 180))).cast("int")).alias("out_of_range"),
+        F.max((F.col("valid") & (F.col("lat") == 0) & (F.col("lon") == 0)).cast("int")).alias("zero_position"))
+    counts = lines.agg(*[F.sum(k).alias(k) for k in (*fields, "repeated", "out_of_range", "zero_position")])
     kinds = ["bad_time", "bad_lat", "bad_lon", "bad_user", "repeated", "out_of_range", "zero_position"]
     stack = "stack(7, " + ", ".join(f"'{k}', cast(coalesce({k}, 0) as bigint)" for k in kinds) + ") as (kind, n_rows)"
     return counts.selectExpr(stack)

@@ -58,13 +58,11 @@ def transport_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = feats.filter(~held), feats.filter(held)
     indexer = StringIndexer(inputCol="mode", outputCol="label_idx").fit(train)
     model = Pipeline(stages=[
-        indexer,
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label_idx", featuresCol="features", numTrees=100, maxDepth=10, seed=7),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]).fit(train)
-    return model.transform(test.withColumn("mode_in", F.col("mode")).drop("mode").withColumn("mode", F.lit(""))
-                           ).select("user_id", "first_seq", F.col("mode_in").alias("mode"), "predicted")
+    ]).fit(indexer.transform(train))
+    return model.transform(test).select("user_id", "first_seq", "mode", "predicted")
 
 
 def _index(df: DataFrame, cols: list[str], name: str) -> DataFrame:

@@ -10,11 +10,11 @@ from dwellgrid.plans.context import Run
 
 
 def approx_distinct_users_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per grid cell (1% relative
-    standard deviation; small counts are exact in its sparse form)."""
+    """HyperLogLog estimate of distinct users per grid cell (1% relative standard
+    deviation).  A sketch grows with its users, so the many cells with few stay small."""
     run = Run(spark, data_dir)
-    return (with_cells(run.fixes).groupBy("cell_x", "cell_y")
-            .agg(F.approx_count_distinct("user_id", rsd=0.01).cast("bigint").alias("n_users_est")))
+    return (with_cells(run.valid).groupBy("cell_x", "cell_y")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).alias("n_users_est")))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
