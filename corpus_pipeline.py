@@ -16,8 +16,10 @@ from dwellgrid.llm.tables import documents, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop blank texts and texts that are most probably in none of the corpus's languages."""
+    """Drop blank texts and texts that are most probably in no language; without labels only blank ones."""
     model = languages.train(docs)
+    if not model.languages:
+        return docs.where(r"text rlike '\\S'")
     found = languages.identify_languages(docs, model, F.col("text"), F.col("lang"), F.col("source"))
     return found.where("language is not null").select(docs.columns)
 

@@ -53,16 +53,22 @@ def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return code
 
 
-def train(labelled: DataFrame, sample: int = 4000, smoothing: float = 0.5, least_share: float = 0.01) -> LanguageModel:
-    """Learn trigram frequencies from at most ``sample`` labelled texts (columns doc_id, text, lang).
+def train(labelled: DataFrame, sample: int = 1000, smoothing: float = 0.5) -> LanguageModel:
+    """Learn the trigram frequencies of every label (columns doc_id, text, lang).
 
-    The sample is the same in every run: the texts whose hashed ids are smallest.
-    Labels that fewer than ``least_share`` of its texts carry are left out.
+    Each label learns from about ``sample`` of its texts, or from all if it has
+    fewer.  The sample is the same in every run: the texts whose hashes are
+    smallest.  Null and blank labels and texts without three letters in a row
+    teach nothing; without any other the model has no languages.
     """
-    usable = labelled.where("lang is not null and text is not null")
-    ids = saved(usable.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(sample)
-                .select("doc_id").distinct(), "language-sample")
-    texts = usable.join(ids, "doc_id", "left_semi").select("lang", "text")
+    usable = (labelled.where(r"lang rlike '\\S' and text is not null")
+              .select("lang", "text", F.xxhash64("doc_id", "text").alias("h")))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("h").alias("low"))
+    # Hashes are spread evenly over 2**64 values from -2**63 on.
+    part = F.least(F.lit(sample) / F.col("n"), F.lit(1.0))
+    sizes = saved(sizes.select("lang", F.greatest("low", ((part - 0.5) * 2.0**64).cast("long")).alias("last")), "language-sample")
+    # One row per label, as in the model.
+    texts = usable.join(F.broadcast(sizes), "lang").where("h <= last").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,17 +78,16 @@ def train(labelled: DataFrame, sample: int = 4000, smoothing: float = 0.5, least
                 counts = sum(np.bincount(trigrams(*part), minlength=BUCKETS + 1)[:BUCKETS] for part in byte_slices(own))
                 seen = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * (len(seen) + 1)), pa.array(np.append(seen, -1)),
-                     pa.array(np.append(counts[seen], len(own)))], ["lang", "gram", "n"])
+                    [pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["lang", "gram", "n"])
 
     # At most one row per language and bucket comes to the driver.
     counts = texts.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    totals = counts[counts.gram < 0].set_index("lang").n
-    languages = tuple(sorted(totals[totals >= least_share * totals.sum()].index))
+    languages = tuple(sorted(counts.lang.unique()))
     log = np.zeros((BUCKETS + 1, len(languages) + 1), dtype=np.float32)
     for k, name in enumerate(languages):
-        own = counts[(counts.lang == name) & (counts.gram >= 0)]
-        table = np.full(BUCKETS, smoothing)
+        own = counts[counts.lang == name]
+        # Smoothing never outweighs what was seen, so a label with few texts is less likely than even chance elsewhere.
+        table = np.full(BUCKETS, min(smoothing, own.n.sum() / BUCKETS))
         table[own.gram.to_numpy(dtype=np.int64)] += own.n.to_numpy(dtype=np.float64)
         log[:BUCKETS, k] = np.log(table / table.sum())
     log[:BUCKETS, -1] = -math.log(BUCKETS)
@@ -124,13 +129,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: Column, decl
     """All columns of ``docs`` with language, language_probability and text_language.
 
     ``declared`` and ``host`` may be null, which is no evidence.  ``language`` is
-    null for a null or blank text and where none of the model's languages is the
-    most probable.  ``trust`` is the chance that a declaration is true, and
+    null for a null or blank text and where no language is the most probable.  A
+    text unlike all of the model's languages has its declared language if the
+    model does not know that one.  A model without languages gives nulls.
+    ``trust`` is the chance that a declaration is true, and
     ``weight`` the number of texts that each smoothing level counts for.  Columns
     of ``docs`` with the names of the new ones are replaced.
     """
     own = {"language", "language_probability", "text_language"}
     n = len(model.languages)
+    if n == 0:
+        return docs.select([c for c in docs.columns if c.lower() not in own]).withColumns({
+            "language": F.lit(None).cast("string"), "language_probability": F.lit(None).cast("double"),
+            "text_language": F.lit(None).cast("string")})
     names = F.array(*[F.lit(x) for x in model.languages], F.lit(None).cast("string"))
 
     @F.arrow_udf("array<double>")
@@ -162,18 +173,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: Column, decl
                                  .alias("_prior")), "host-priors")
 
     other = (1 - trust) / max(1, n - 1)
+    unknown = F.col("_said").rlike(r"\S") & ~F.col("_said").isin(*model.languages)
 
     def posterior(k: int) -> Column:
-        score = F.get("_scores", F.lit(k))
+        """Score of a language, of none (``n``), and of a declared one that the model does not know (``n + 1``)."""
+        score = F.get("_scores", F.lit(min(k, n)))
+        if k > n:
+            return F.when(unknown, score + math.log(0.01) + F.log(F.lit(trust))).otherwise(float("-inf"))
         if k == n:
-            return score + math.log(0.01)
-        said = F.when(F.col("_said").isin(*model.languages), F.when(F.col("_said") == model.languages[k], trust).otherwise(other))
+            return score + math.log(0.01) + F.when(unknown, F.log(F.lit(1 - trust))).otherwise(0.0)
+        said = (F.when(F.col("_said").isin(*model.languages), F.when(F.col("_said") == model.languages[k], trust).otherwise(other))
+                .when(unknown, 1 - trust))
         return score + F.log(F.coalesce(said, F.lit(1.0))) + F.log(F.coalesce(F.get("_prior", F.lit(k)), overall[k]))
 
-    joined = base.join(priors, "_host", "left").withColumn("_post", F.array(*[posterior(k) for k in range(n + 1)]))
+    joined = base.join(priors, "_host", "left").withColumn("_post", F.array(*[posterior(k) for k in range(n + 2)]))
     top = F.array_max("_post")
     share = 1 / F.aggregate("_post", F.lit(0.0), lambda a, x: a + F.exp(x - top))
-    return (joined.withColumn("language", F.when(~blank, F.get(names, _best(F.col("_post")) - 1)))
+    return (joined.withColumn("language", F.when(~blank, F.when(_best(F.col("_post")) == n + 2, F.col("_said"))
+                                           .otherwise(F.get(names, _best(F.col("_post")) - 1))))
             .withColumn("language_probability", F.when(~blank, share))
             .withColumn("text_language", F.when(~blank, F.get(names, _best(F.col("_scores")) - 1)))
             .drop("_said", "_host", "_blank", "_scores", "_prior", "_post"))

@@ -133,3 +133,21 @@ def test_language_accuracy_on_held_out_texts(spark, labelled):
     assert right / total > 0.95
     odd = languages.identify_languages(table(spark, [None, "", " ", "12345"]), model, F.col("text"), none, none)
     assert [r.language for r in odd.orderBy("doc_id").collect()][:3] == [None, None, None]
+
+
+def test_rare_and_missing_language_labels(spark, labelled):
+    from pyspark.sql import functions as F
+    # Made-up Greek texts, far under one percent of the table.
+    greek = ["η γλώσσα του κειμένου είναι ελληνική και το κείμενο είναι μικρό", "το κείμενο είναι και αυτό μικρό και η γλώσσα ελληνική"]
+    rare = spark.createDataFrame([(10**6 + k, t, "el") for k, t in enumerate(greek)], "doc_id long, text string, lang string")
+    docs, none = labelled.select("doc_id", "text", "lang").unionByName(rare), F.lit(None).cast("string")
+    noise = spark.createDataFrame([(-1, "qxz jvkq wzzx qqj xkcd zzqv " * 9, None)], docs.schema)
+    found = languages.identify_languages(docs.where("doc_id >= 1000000").union(noise), languages.train(docs), F.col("text"), none, none)
+    assert {r.doc_id: r.language for r in found.collect()} == {10**6: "el", 10**6 + 1: "el", -1: None}
+    # The model does not know Greek, so the declaration decides.
+    known = languages.train(labelled, sample=100)
+    found = languages.identify_languages(rare.union(noise), known, F.col("text"), F.col("lang"), none)
+    assert {r.doc_id: r.language for r in found.collect()} == {10**6: "el", 10**6 + 1: "el", -1: None}
+    for unlabelled in (docs.limit(0), rare.withColumn("lang", none)):
+        found = languages.identify_languages(rare, languages.train(unlabelled), F.col("text"), none, none)
+        assert [r.language for r in found.collect()] == [None, None]
