@@ -24,18 +24,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where("language is not null").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``, as ids can be null or repeated; saved, so that keys stay."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    dropped = saved(found.where("not kept and doc_id is not null").select("doc_id").distinct(), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id."""
+    rows = with_row_keys(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("first"))
+    kept = saved(groups.groupBy("component_id").agg(first.alias("first")).select("first._row"), "kept-rows")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop the rows that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    dropped = saved(decontamination.contaminated(docs, benchmark).select("doc_id").distinct(), "dropped-leaks")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    found = decontamination.contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    dropped = saved(found.select(F.col("doc_id").alias("_row")).distinct(), "dropped-leaks")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
