@@ -40,14 +40,29 @@ def template_values(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"{NUMBERS}|{WORD}+"), F.lit(0)), F.lower)
 
 
-def _window(words: str, at: Column, width: int) -> Column:
-    return F.xxhash64(*[F.get(words, at + k) for k in range(width)])
+def _windows(rows: DataFrame) -> DataFrame:
+    """One row per window of ``length`` elements of the column ``words``, with its place ``at`` and ``hash``."""
+    places = F.when(F.size("words") >= F.col("length"), F.sequence(F.lit(0), F.size("words") - F.col("length")))
+    return rows.select("*", F.explode(places).alias("at")).withColumn("hash", F.xxhash64(F.slice("words", F.col("at") + 1, F.col("length"))))
 
 
-def _windows(rows: DataFrame, width: int) -> DataFrame:
-    """One row per window of the column ``words``, with its place ``at`` and ``hash``."""
-    places = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    return rows.select("*", F.explode(places).alias("at")).withColumn("hash", _window("words", F.col("at"), width))
+def _lengths(rows: DataFrame) -> Column:
+    """The distinct values of ``length``, as an array to explode; one row for each comes to the driver."""
+    return F.array(*[F.lit(r.length) for r in rows.select("length").distinct().orderBy("length").collect()]).cast("array<int>")
+
+
+def _plain(words: Column) -> Column:
+    """Number of words that are no placeholders."""
+    return F.size(F.filter(words, lambda w: ~w.isin(NUMBER, NAME, UNIT)))
+
+
+def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all words and numbers of an item in a row, in upper or lower case."""
+    whole = items.select("item_id", template_values(F.col("text")).alias("words")).withColumn("length", F.size("words"))
+    whole = saved(_windows(whole.where("length > 0")).select("item_id", "length", "hash"), "whole-items")
+    words = texts.select("doc_id", template_values(F.col("text")).alias("words"), F.explode(_lengths(whole)).alias("length"))
+    return (_windows(words).select("doc_id", "hash").join(whole.select("item_id", "hash"), "hash")
+            .select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("changed")).distinct())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, literals: int = 2) -> DataFrame:
@@ -56,36 +71,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
     ``share`` is the part of the item's windows of ``width`` template words found
     in the document with consistent placeholders, ``changed`` the number of
     distinct values that differ.  Windows with fewer than ``literals`` plain words
-    do not count.  Null and empty texts, items without such windows and rows
-    without an id give no rows; repeated rows give the same row once.  Other
-    columns are ignored.
+    do not count.  An item without other windows is one window of its own length;
+    if that has too few plain words too, only exact copies count.  Null texts,
+    texts without words and rows without an id give no rows; repeated rows give
+    the same row once.  Other columns are ignored.
     """
     item = ["item_id", "form"]
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, F.lit(width)), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
     # Each item in two forms: as it is, and in lower case for documents without usual capitals.
-    forms = items.select("item_id", F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"))
-    windows = saved(_windows(forms.select("item_id", "form", template_words(F.col("text")).alias("words"),
-                                          template_values(F.col("text")).alias("values")), width)
-                    .where(plain >= literals)
-                    .select(*item, F.col("at").alias("item_at"), "hash",
-                            F.slice("values", F.col("at") + 1, F.lit(width)).alias("item_values")), "item-windows")
+    forms = (items.select("item_id", F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"))
+             .select("*", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values")))
+    usable = F.when(F.size("words") >= width, F.exists(
+        F.sequence(F.lit(0), F.size("words") - width), lambda at: _plain(F.slice("words", at + 1, F.lit(width))) >= literals))
+    forms = saved(forms.withColumn("length", F.when(usable, width).otherwise(F.size("words"))).withColumn(
+        "whole", ~F.coalesce(usable, F.lit(False))), "item-forms")
+    windows = saved(_windows(forms.where("length > 0")).where(_plain(F.slice("words", F.col("at") + 1, F.col("length"))) >= literals)
+                    .select(*item, "length", F.col("at").alias("item_at"), "hash",
+                            F.slice("values", F.col("at") + 1, F.col("length")).alias("item_values")), "item-windows")
+    lengths = F.explode(_lengths(windows)).alias("length")
     known = saved(windows.select("hash", *item).distinct(), "item-hashes")
     needed = known.groupBy(*item).agg(F.count("*").alias("total"))
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    words = texts.select("doc_id", template_words(F.col("text")).alias("words"))
-    hits = (_windows(words, width).select("doc_id", "hash").join(known.select("hash").distinct(), "hash", "left_semi").distinct())
+    words = texts.select("doc_id", template_words(F.col("text")).alias("words"), lengths)
+    hits = (_windows(words).select("doc_id", "hash").join(known.select("hash").distinct(), "hash", "left_semi").distinct())
     likely = saved(hits.join(known, "hash").groupBy("doc_id", *item).agg(F.count("*").alias("n"))
                    .join(needed, item).where(F.col("n") >= share * F.col("total")).select("doc_id", *item, "total"),
                    "likely-items")
 
     again = (texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select("doc_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values")))
-    lined_up = (_windows(again, width)
-                .select("doc_id", "hash", "at", F.slice("values", F.col("at") + 1, F.lit(width)).alias("values"),
-                        F.slice("words", F.col("at") + 1, F.lit(width)).alias("words"))
-                .join(windows, "hash").join(likely, ["doc_id", *item])
+             .select("doc_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"), lengths))
+    lined_up = (_windows(again)
+                .select("doc_id", "hash", "at", F.slice("values", F.col("at") + 1, F.col("length")).alias("values"),
+                        F.slice("words", F.col("at") + 1, F.col("length")).alias("words"))
+                .join(windows.drop("length"), "hash").join(likely, ["doc_id", *item])
                 .withColumn("shift", F.col("at") - F.col("item_at")))
     slots = F.filter(F.zip_with(F.arrays_zip("words", "item_values"), "values", lambda x, now: F.struct(
         x["words"].alias("kind"), x["item_values"].alias("was"), now.alias("now"))), lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
@@ -98,5 +117,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
              .select("doc_id", *item, "total", changed.alias("changed"), F.explode("hashes").alias("hash"))
              .groupBy("doc_id", *item, "total").agg(F.count_distinct("hash").alias("n"), F.max("changed").alias("changed")))
     part = F.col("n") / F.col("total")
-    return (found.where(part >= share).groupBy("doc_id", "item_id")
-            .agg(F.max(part).alias("share"), F.min("changed").cast("long").alias("changed")))
+    found = found.where(part >= share).select("doc_id", "item_id", part.alias("share"), "changed")
+    short = forms.where("whole").select("item_id").distinct()
+    if not short.isEmpty():
+        found = found.unionByName(_exact_copies(texts, items.join(short, "item_id", "left_semi")))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed").cast("long").alias("changed"))

@@ -93,6 +93,15 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated(table(spark, texts).limit(0), items).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    # Made-up items with few words, few plain words, or none.
+    items = ["What is 12 + 7?", "Paris", "3 4 5 6 7 8", "add 3 to 4", "?!"]
+    texts = ["q: what is 12 + 7? a: 19", "12 + 7 is what", "in PARIS now", "1 3 4 5 6 7 8 9", "3 4 5 6 7 9", "so add 5 to 9 now", "add 5", "?!"]
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(table(spark, texts), rows).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, 0), (2, 1, 0), (3, 2, 0), (5, 3, 2)]
+
+
 def test_pieces_equal_the_library(spark):
     import sentencepiece
     rng = random.Random(2)
