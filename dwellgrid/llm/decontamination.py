@@ -1,7 +1,7 @@
 """Benchmark items inside documents, also when their numbers, names or units were changed.
 
-Texts become templates: a number, a name (a capitalised word) and a unit of
-measure each turn into a placeholder of their type, all other words are
+Texts become templates: a number, a name (capitalised words in a row) and a unit
+of measure each turn into a placeholder of their type, all other words are
 lower-cased.  Windows of template words are hashed and looked up in the windows
 of the benchmark.  Where a document holds enough windows of an item, the two
 texts are lined up and the values in their placeholders compared: a changed
@@ -21,22 +21,42 @@ from dwellgrid.llm.tables import saved
 NUMBER, NAME, UNIT = "0", "1", "2"
 NUMBERS = r"[0-9]+(?:[.,:/-][0-9]+)*+"
 WORD = r"[\p{L}\p{M}]"
-NAMES = rf"(?<!{WORD})\p{{Lu}}\p{{Ll}}{WORD}*+"
-# Units that are no common words in the texts' languages.
-UNITS = ("kg", "mg", "km", "cm", "mm", "ml", "kwh", "mph", "usd", "eur", "gbp", "litres", "liters", "metres",
-         "meters", "miles", "inches", "pounds", "grams", "hours", "minutes", "seconds", "dollars", "euros", "percent")
+_NAME = rf"(?<!{WORD})\p{{Lu}}\p{{Ll}}{WORD}*+"
+NAMES = rf"{_NAME}(?:(?:\s++|-){_NAME})*+"
+# Units wherever they stand.
+UNITS = """
+    kg mg km cm mm ml kwh mph kph usd eur gbp lb lbs oz
+    second seconds minute minutes hour hours day days week weeks month months year years decade decades century centuries
+    inch inches feet yard yards mile miles acre acres hectare hectares
+    millimetre millimetres centimetre centimetres metre metres kilometre kilometres
+    millimeter millimeters centimeter centimeters meter meters kilometer kilometers
+    gram grams kilogram kilograms kilo kilos ounce ounces pounds ton tons tonne tonnes
+    millilitre millilitres litre litres milliliter milliliters liter liters gallon gallons pint pints quart quarts
+    cent cents pence dollar dollars euro euros yen rupee rupees percent degrees watts kilowatts volts joules calories
+    secondes heure heures jour jours semaine semaines mois années mètre mètres kilomètre kilomètres
+    segundo segundos minuto minutos hora horas día días semana semanas meses año años metro metros kilómetro kilómetros
+""".split()
+# Units only directly after a number, as they have other meanings too.
+SHORT_UNITS = "m g l s h t c f k w v j ft yd yds mi min mins sec secs hr hrs ms gb mb tb kb kw hz khz mhz ghz foot pound an ans".split()
 
 
 def template_words(text: Column) -> Column:
     """Words of a whole text with typed placeholders."""
     marked = F.regexp_replace(text, NUMBERS, f" {NUMBER} ")
     marked = F.lower(F.regexp_replace(marked, NAMES, NAME))
-    marked = F.regexp_replace(marked, rf"(?<!{WORD})(?:{'|'.join(UNITS)})(?!{WORD})", UNIT)
-    return F.filter(F.split(marked, r"[^\p{L}\p{M}012]+"), lambda w: w != "")
+    marked = F.regexp_replace(marked, rf"{NUMBER}[\x20°-]++(?:{'|'.join(SHORT_UNITS)})(?!{WORD})", f"{NUMBER} {UNIT}")
+    words = F.filter(F.split(marked, r"[^\p{L}\p{M}012]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.when(w.isin(UNITS), UNIT).otherwise(w))
 
 
 def template_values(text: Column) -> Column:
-    """For each template word of a text the word itself, lower-cased."""
+    """For each template word of a text what stands there, lower-cased and with single spaces."""
+    found = F.regexp_extract_all(text, F.lit(f"{NUMBERS}|{NAMES}|{WORD}+"), F.lit(0))
+    return F.transform(found, lambda v: F.lower(F.when(v.rlike(WORD), F.regexp_replace(v, r"[\s-]+", " ")).otherwise(v)))
+
+
+def plain_words(text: Column) -> Column:
+    """All words and numbers of a text, lower-cased."""
     return F.transform(F.regexp_extract_all(text, F.lit(f"{NUMBERS}|{WORD}+"), F.lit(0)), F.lower)
 
 
@@ -58,9 +78,9 @@ def _plain(words: Column) -> Column:
 
 def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold all words and numbers of an item in a row, in upper or lower case."""
-    whole = items.select("item_id", template_values(F.col("text")).alias("words")).withColumn("length", F.size("words"))
+    whole = items.select("item_id", plain_words(F.col("text")).alias("words")).withColumn("length", F.size("words"))
     whole = saved(_windows(whole.where("length > 0")).select("item_id", "length", "hash"), "whole-items")
-    words = texts.select("doc_id", template_values(F.col("text")).alias("words"), F.explode(_lengths(whole)).alias("length"))
+    words = texts.select("doc_id", plain_words(F.col("text")).alias("words"), F.explode(_lengths(whole)).alias("length"))
     return (_windows(words).select("doc_id", "hash").join(whole.select("item_id", "hash"), "hash")
             .select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("changed")).distinct())
 
@@ -86,7 +106,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
     forms = saved(forms.withColumn("length", F.when(usable, width).otherwise(F.size("words"))).withColumn(
         "whole", ~F.coalesce(usable, F.lit(False))), "item-forms")
     windows = saved(_windows(forms.where("length > 0")).where(_plain(F.slice("words", F.col("at") + 1, F.col("length"))) >= literals)
-                    .select(*item, "length", F.col("at").alias("item_at"), "hash",
+                    .select(*item, "length", F.col("at").alias("item_at"), "hash", F.size("words").alias("item_size"),
                             F.slice("values", F.col("at") + 1, F.col("length")).alias("item_values")), "item-windows")
     lengths = F.explode(_lengths(windows)).alias("length")
     known = saved(windows.select("hash", *item).distinct(), "item-hashes")
@@ -106,8 +126,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
                         F.slice("words", F.col("at") + 1, F.col("length")).alias("words"))
                 .join(windows.drop("length"), "hash").join(likely, ["doc_id", *item])
                 .withColumn("shift", F.col("at") - F.col("item_at")))
-    slots = F.filter(F.zip_with(F.arrays_zip("words", "item_values"), "values", lambda x, now: F.struct(
-        x["words"].alias("kind"), x["item_values"].alias("was"), now.alias("now"))), lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
+
+    def value(k: Column) -> Column:
+        """What stands in the document; a name at either end of the item may go on outside of it."""
+        was, now, place = F.get("item_values", k), F.get("values", k), F.col("item_at") + k
+        longer = (((place == 0) & now.endswith(F.concat(F.lit(" "), was)))
+                  | ((place == F.col("item_size") - 1) & now.startswith(F.concat(was, F.lit(" ")))))
+        return F.when(longer, was).otherwise(now)
+
+    slots = F.filter(F.transform("words", lambda w, k: F.struct(w.alias("kind"), F.get("item_values", k).alias("was"), value(k).alias("now"))),
+                     lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
     # One group is one item in one place, so its arrays are no longer than the item.
     runs = (lined_up.withColumn("slots", slots).groupBy("doc_id", *item, "total", "shift")
             .agg(F.collect_set("hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))

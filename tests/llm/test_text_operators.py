@@ -93,6 +93,20 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated(table(spark, texts).limit(0), items).count() == 0
 
 
+def test_longer_names_and_other_units_are_found(spark):
+    question = "a train leaves Boston at noon and needs 5 hours to come back to Boston if it has 2 engines"
+    there = question.replace("Boston", "New York")
+    texts = [there, question.replace("hours", "days"), there.replace("5 hours", "9 h"), question.replace("Boston", "Jean-Luc\nPicard"),
+             question.replace("train leaves", "bus quits").replace("come back", "return")]
+    items = spark.createDataFrame([(1, question), (2, "Anna sells red apples and green pears to Bob")], "item_id long, text string")
+    texts += ["Then Anna sells red apples and green pears to Bob Smith"]
+    found = decontamination.contaminated(table(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 1, 1), (1, 1, 1), (2, 1, 3), (3, 1, 1), (5, 2, 0)]
+    aligned = table(spark, texts + ["Ann-Bob 12Kg McDonald's 5 m-7 °C xBob É. Fox\n\nDay 3 ft"]).select(
+        decontamination.template_words("text").alias("w"), decontamination.template_values("text").alias("v"))
+    assert all(len(r.w) == len(r.v) for r in aligned.collect())
+
+
 def test_short_benchmark_items_are_found(spark):
     # Made-up items with few words, few plain words, or none.
     items = ["What is 12 + 7?", "Paris", "3 4 5 6 7 8", "add 3 to 4", "?!"]
