@@ -22,8 +22,11 @@ class SpanKind:
 
     ``marker`` is a text that every match holds, or a pattern for one, so that
     most texts are not searched.  ``check`` takes the matched text.  ``score`` is
-    what a confirmed match starts with; each of ``words`` within ``REACH``
-    characters before it adds ``boost``.  A span counts from ``LEAST`` on.
+    what a confirmed match starts with; each of ``words`` near it adds ``boost``.
+    Near are the ``REACH`` characters before and after it, up to the next match on
+    each side.  Before a next match, words count only up to a sign that ends the
+    remark, as later ones speak of that match.  In a list, what one match gains
+    from its words holds for all.  A span counts from ``LEAST`` on.
     """
 
     name: str
@@ -37,6 +40,8 @@ class SpanKind:
 
 REACH = 40
 LEAST = 0.5
+# What stands between the members of a list.
+SEPARATOR = r"(?i)^\s*+(?:[,;/|&]|[,;]?\s*+(?:and|or|und|oder|et|ou|y|o))\s*+$"
 
 
 def _digits(match: Column) -> Column:
@@ -96,25 +101,46 @@ def _searched(text: Column, kind: SpanKind) -> tuple[Column, Column]:
             F.when(there, F.split(text, kind.pattern, -1)).otherwise(F.array(text)))
 
 
-def _score(match: Column, gap: Column, kind: SpanKind) -> Column:
-    """Score of a match by its kind, its checksum and the words shortly before it."""
-    score = F.lit(kind.score)
-    near = F.right(gap, F.lit(REACH))
-    for word in kind.words:
-        score = score + F.when(near.rlike("(?i)" + word), kind.boost).otherwise(0.0)
-    if kind.check is None:
-        return score
-    return F.when(kind.check(match), score).otherwise(0.0)
+def _near(match: str, gap: str, k: Column) -> Column:
+    """Text near match ``k`` that can say what it is."""
+    after = F.get(gap, k + 1)
+    remark = F.when(k + 1 < F.size(match), F.regexp_extract(after, r"^([^,;.)\]/|\n]*+)[,;.)\]/|\n]", 1)).otherwise(after)
+    masks = rf"\[(?:{'|'.join(kind.name for kind in KINDS)})\]?"  # of other kinds, when masked before
+    return F.concat(F.right(F.get(gap, k), F.lit(REACH)), F.lit("\n"), F.regexp_replace(F.left(remark, F.lit(REACH)), masks, " "))
+
+
+def _scores(match: str, gap: str, kind: SpanKind) -> Column:
+    """Score of each match by its kind, its checksum and the words near it."""
+    def own(m: Column, k: Column) -> Column:
+        score = F.lit(kind.score)
+        if kind.words:
+            near = _near(match, gap, k)
+            for word in kind.words:
+                score = score + F.when(near.rlike("(?i)" + word), kind.boost).otherwise(0.0)
+        return score if kind.check is None else F.when(kind.check(m), score).otherwise(0.0)
+
+    scores = F.transform(match, own)
+    if not kind.words:
+        return scores
+
+    def sign(m: Column, k: Column) -> Column:
+        """c for a confirmed match, u for an unconfirmed one, x for none; a bar where no list goes on."""
+        linked = (k > 0) & F.get(gap, k).rlike(SEPARATOR)
+        return F.concat(F.when(linked, "").otherwise("|"), F.when(own(m, k) >= LEAST, "c").when(own(m, k) > 0, "u").otherwise("|x|"))
+
+    lists = F.split(F.array_join(F.transform(match, sign), ""), r"\|")
+    signs = F.array_join(F.transform(lists, lambda x: F.when(x.contains("c"), F.translate(x, "u", "c")).otherwise(x)), "")
+    return F.zip_with(scores, F.slice(F.split(signs, ""), F.lit(1), F.size(match)),
+                      lambda s, c: F.when(c == "c", F.greatest(s, F.lit(kind.score + kind.boost))).otherwise(s))
 
 
 def _confirmed(match: str, gap: str, kind: SpanKind, place: int) -> Column:
     """Spans of the confirmed matches of one kind; null without a match."""
     gaps = F.slice(gap, F.lit(1), F.size(match))
     ends = running_total(F.zip_with(gaps, match, lambda g, m: (F.length(g) + F.length(m)).cast("long")))
-    pairs = F.zip_with(gaps, match, lambda g, m: F.struct(g.alias("g"), m.alias("m")))
+    pairs = F.zip_with(match, _scores(match, gap, kind), lambda m, s: F.struct(F.length(m).alias("length"), s.alias("score")))
     spans = F.zip_with(pairs, ends, lambda x, end: F.struct(
-        (end - F.length(x["m"])).alias("start"), F.lit(place).alias("place"), end.alias("end"),
-        _score(x["m"], x["g"], kind).alias("score"), F.lit(kind.name).alias("kind")))
+        (end - x["length"]).alias("start"), F.lit(place).alias("place"), end.alias("end"), x["score"].alias("score"), F.lit(kind.name).alias("kind")))
     return F.when(F.size(match) > 0, F.filter(spans, lambda s: s["score"] >= LEAST))
 
 
@@ -164,5 +190,5 @@ def mask_personal_data(docs: DataFrame, kinds: tuple[SpanKind, ...] = KINDS) ->
 
 def _joined(kind: SpanKind) -> Column:
     """The text again, with confirmed matches replaced."""
-    return F.array_join(F.zip_with("_gap", "_match", lambda g, m: F.concat(
-        g, F.when(m.isNull(), "").when(_score(m, g, kind) >= LEAST, f"[{kind.name}]").otherwise(m))), "")
+    written = F.zip_with("_match", _scores("_match", "_gap", kind), lambda m, s: F.when(s >= LEAST, f"[{kind.name}]").otherwise(m))
+    return F.array_join(F.zip_with("_gap", written, lambda g, m: F.concat(g, F.coalesce(m, F.lit("")))), "")

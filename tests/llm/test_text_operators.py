@@ -84,6 +84,18 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[0] is None and masked[4] == "🙂é [email] [card] "
 
 
+def test_words_near_a_phone_number_count(spark):
+    # Made-up numbers; # stands for one that is no phone number, @ for one that is.
+    cases = ["phone @ or @", "@ (mobile)", "@, @ and @ (mobile)", "code #, call @", "phone @, ref #, #", "@ or @, no fax",
+             "tel @/@", "@ is my mobile", "# or #"]
+    texts = [c.replace("#", "555-123-4567").replace("@", "555-123-4567") for c in cases]
+    expected = [c.replace("#", "555-123-4567").replace("@", "[local_phone]") for c in cases]
+    masked = personal_data.mask_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == expected
+    found = personal_data.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert [len(r.spans) for r in found] == [c.count("[") for c in expected]
+
+
 def test_changed_benchmark_questions_are_found(spark):
     question = "Anna had 12 apples and gave 3 of them to Bob who paid 12 dollars in cash today"
     texts = [None, "", f"so: {question} ok", question.upper(), question.replace("12", "7").replace("Anna", "Zoe"), "Zoe had 7 pears"]
