@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.llm import decontamination, languages
+from dwellgrid.llm import byte_pairs, decontamination, languages
 from dwellgrid.llm import near_duplicates as near
 from dwellgrid.llm import personal_data, piece_transducer, repeated_text, sliced_topk, token_counts
 from dwellgrid.llm.tables import documents
@@ -76,3 +76,11 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the bytes of 200-byte strings that occur elsewhere too."""
     return repeated_text.remove_repeats(documents(spark, data_dir))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level tokens of every document, and what they decode to, as hashes."""
+    with open(_tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as f:
+        model = byte_pairs.model_from_ranks(f.read())
+    coded = byte_pairs.encode_documents(documents(spark, data_dir).select("doc_id", "text"), model)
+    return byte_pairs.token_digests(byte_pairs.decode_documents(coded, model))
