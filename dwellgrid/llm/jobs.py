@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.llm import byte_pairs, decontamination, languages
 from dwellgrid.llm import near_duplicates as near
-from dwellgrid.llm import personal_data, piece_transducer, repeated_text, sliced_topk, token_counts
+from dwellgrid.llm import personal_data, piece_transducer, repeated_text, sliced_topk, token_alignment, token_counts
 from dwellgrid.llm.tables import documents
 from dwellgrid.llm.url_rules import UrlRule, host_and_path, judge_urls
 
@@ -84,3 +84,14 @@ def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
         model = byte_pairs.model_from_ranks(f.read())
     coded = byte_pairs.encode_documents(documents(spark, data_dir).select("doc_id", "text"), model)
     return byte_pairs.token_digests(byte_pairs.decode_documents(coded, model))
+
+
+def document_token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual the links between their tokens are."""
+    with open(_tokenizer("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as f, \
+            open(_tokenizer("piece_bpe_32k.model", tokenizer_dir), "rb") as g:
+        models = f.read(), g.read()
+    aligned = token_alignment.align_documents(documents(spark, data_dir), *models)
+    scores = token_alignment.score_documents(aligned, token_alignment.count_links(aligned, *models), *models)
+    return scores.join(token_alignment.alignment_digests(aligned), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
