@@ -74,12 +74,15 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and for each text the index of its first word (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and for each text the index of its first word (one more at the end).
+
+    ``between`` tells for each byte value whether it stands between words.
+    """
     n = len(data)
     if n == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     borders = offsets[:-1][np.diff(offsets) > 0]

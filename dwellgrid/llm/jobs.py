@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.llm import byte_pairs, decontamination, languages
+from dwellgrid.llm import byte_pairs, decontamination, languages, lexical_search
 from dwellgrid.llm import near_duplicates as near
 from dwellgrid.llm import personal_data, piece_transducer, repeated_text, sliced_topk, token_alignment, token_counts
 from dwellgrid.llm.tables import documents
@@ -95,3 +95,8 @@ def document_token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir:
     scores = token_alignment.score_documents(aligned, token_alignment.count_links(aligned, *models), *models)
     return scores.join(token_alignment.alignment_digests(aligned), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.best_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
