@@ -84,7 +84,7 @@ def token_bytes(model: str) -> list[bytes]:
 class ByteLevelCoder:
     """Encodes and decodes with one model; special tokens' strings in texts are ordinary text."""
 
-    def __init__(self, model: str, remember: int = 1_000_000):
+    def __init__(self, model: str, remember: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

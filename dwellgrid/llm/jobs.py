@@ -93,7 +93,9 @@ def document_token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir:
         models = f.read(), g.read()
     aligned = token_alignment.align_documents(documents(spark, data_dir), *models)
     scores = token_alignment.score_documents(aligned, token_alignment.count_links(aligned, *models), *models)
-    return scores.join(token_alignment.alignment_digests(aligned), "row").select(
+    groups = token_alignment.written_groups(aligned, *models).select(
+        "row", "n_a", "n_b", "n_groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return scores.join(groups, "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -9,7 +9,7 @@ tells the id of B, and they are counted in vectors as long as A's vocabulary.  O
 the links of all other groups are counted as pairs of ids.
 
 Neither tokenizer has a token with a space after another character, so no token
-crosses a text's ends of words.  Each distinct part between them is aligned once.
+crosses the end of a word.  Each distinct part between such ends is encoded once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,7 @@ from dwellgrid.llm.tables import saved
 MARK = "▁"  # how pieces write a space
 _CUT = re.compile(f"(?<=[^{WHITE_SPACE}{MARK}]) ")
 
-ALIGNMENT = "row long, doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-LINKS = "a_id int, b_id int, n long, best boolean"
+LOST = -2**31
 
 
 def piece_bytes(pieces) -> list[bytes]:
@@ -53,103 +53,86 @@ def same_bytes(a_raw: list[bytes], b_raw: list[bytes]) -> np.ndarray:
     return np.array([ids.get(raw, -1) for raw in a_raw], np.int64)
 
 
-@dataclass(frozen=True)
-class Aligned:
-    """Ids of both sides and the number of tokens of each side in each group, as packed 32-bit numbers."""
-
-    a_ids: bytes
-    b_ids: bytes
-    a_sizes: bytes
-    b_sizes: bytes
-
-
 class Aligner:
     """Aligns texts with one pair of models."""
 
-    def __init__(self, a_model: str, b_model: bytes, remember: int = 500_000):
+    def __init__(self, a_model: str, b_model: bytes, remember: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
-        self.a = ByteLevelCoder(a_model, remember)
-        self.b = SentencePieceProcessor(model_proto=b_model)
-        self.b_raw = piece_bytes(self.b)
-        if any(_CUT.search(raw.decode("utf-8", "replace")) for raw in self.a.raw + self.b_raw):
+        self.a, self.b = ByteLevelCoder(a_model), SentencePieceProcessor(model_proto=b_model)
+        self.raw = self.a.raw, piece_bytes(self.b)
+        if any(_CUT.search(raw.decode("utf-8", "replace")) for side in self.raw for raw in side):
             raise ValueError("a token holds a space after another character")
-        self.a_length = np.array([len(r) for r in self.a.raw], np.int64)
-        self.b_length = np.array([len(r) for r in self.b_raw], np.int64)
-        self.space = self.b.piece_to_id(MARK)
-        self.same = same_bytes(self.a.raw, self.b_raw)
+        self.lengths = tuple(np.array([len(r) for r in raw], np.int64) for raw in self.raw)
+        self.same = same_bytes(*self.raw)
+        self.space = [self.b.piece_to_id(MARK)]
         self.remember = remember
-        self.known: dict[str, Aligned | None] = {}
-
-    def _part(self, part: str, a: np.ndarray, b: list[int]) -> Aligned | None:
-        b = np.array(b if part else [self.space], np.int32)
-        raw = b" " + part.encode()
-        if self.a.decode(a) != raw or b"".join(map(self.b_raw.__getitem__, b.tolist())) != raw:
-            return None
-        if len(a) == len(b) == 1:
-            one = np.ones(1, np.int32).tobytes()
-            return Aligned(a.tobytes(), b.tobytes(), one, one)
-        _, a_last, b_last = np.intersect1d(np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b]),
-                                           assume_unique=True, return_indices=True)
-        return Aligned(a.tobytes(), b.tobytes(), *(np.diff(last, prepend=-1).astype(np.int32).tobytes()
-                                                   for last in (a_last, b_last)))
-
-    def align(self, texts: list[str]) -> list[Aligned]:
-        """Each text's alignment; it is empty where a side does not keep the text's bytes."""
+        self.known: dict[str, bytes] = {}  # ids of A, then those of B as -1 - id; LOST where a side changes the part
+
+    def _learn(self, parts: list[str]) -> None:
+        ours = [c.ids for c in self.a.library.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
+        # An empty part is the space at the end of a text; for it the library gives nothing.
+        theirs = [b or self.space for b in self.b.encode(parts, num_threads=1)]
+        raw = [b" " + p.encode() for p in parts]
+        packed = []
+        for codes, side in zip((ours, theirs), self.raw):
+            ids = np.fromiter(chain.from_iterable(codes), np.int32)
+            if b"".join(map(side.__getitem__, ids.tolist())) != b"".join(raw):
+                if len(parts) > 1:
+                    for part in parts:
+                        self._learn([part])
+                else:
+                    self.known[parts[0]] = np.array([LOST], np.int32).tobytes()
+                return
+            ends = [4 * n for n in accumulate(map(len, codes), initial=0)]
+            ids = (ids if side is self.raw[0] else ~ids).tobytes()
+            packed.append([ids[a:b] for a, b in zip(ends, ends[1:])])
+        self.known.update((part, a + b) for part, a, b in zip(parts, *packed))
+
+    def align(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+        """For either side the ids of all texts together, and where each text's begin and end.
+
+        A text has none where a side does not keep its bytes.
+        """
         if len(self.known) > self.remember:
             self.known.clear()
         cut = [_CUT.split(t) if t else [] for t in texts]
         parts = set().union(*cut)
         new = [p for p in parts if p not in self.known]
-        for first in range(0, len(new), 10_000):
-            some = new[first:first + 10_000]
-            codes = zip(some, self.a.encode([" " + p for p in some]), self.b.encode(some, num_threads=1))
-            self.known.update((p, self._part(p, a, b)) for p, a, b in codes)
-        out = []
-        for some in cut:
-            found = [self.known[p] for p in some]
-            if None in found:
-                found = []
-            out.append(Aligned(*(b"".join([getattr(x, side) for x in found])
-                                 for side in ("a_ids", "b_ids", "a_sizes", "b_sizes"))))
+        for first in range(0, len(new), 1_000):
+            self._learn(new[first:first + 1_000])
+        codes = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in cut]
         for long in (p for p in parts if len(p) > 64):
             del self.known[long]
-        return out
-
-
-@lru_cache(maxsize=1)
-def _aligner(a_model: str, b_model: bytes) -> Aligner:
-    """One aligner for each Python worker, so that what it remembers serves later tasks."""
-    return Aligner(a_model, b_model)
+        codes = [c if c.min(initial=0) != LOST else c[:0] for c in codes]
+        both = np.concatenate([np.zeros(0, np.int32), *codes])
+        text_ends = np.cumsum([0, *map(len, codes)])
+        a_bounds = np.concatenate([[0], np.cumsum(both >= 0)])[text_ends]
+        return (both[both >= 0], a_bounds), (~both[both < 0], text_ends - a_bounds)
 
 
 def align_documents(docs: DataFrame, a_model: str, b_model: bytes) -> DataFrame:
-    """Per row of ``docs``: doc_id, a_ids, b_ids, and a_sizes and b_sizes, the tokens of each side in each group.
+    """Per row of ``docs`` its doc_id, a_ids and b_ids.  The table is saved.
 
     ``row`` is a number of its own for each row, as ids can be null or repeated.
     Null and empty texts have no tokens, nor have texts that a tokenizer does not
-    give back byte for byte, such as ones with the mark U+2581.  The table is saved.
+    give back byte for byte, such as ones with the mark U+2581.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(a_model, b_model)
+        aligner = Aligner(a_model, b_model)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found = aligner.align([t or "" for t in part.column(2).to_pylist()])
-                lists = []
-                for side in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
-                    packed = [getattr(x, side) for x in found]
-                    ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
-                    lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32))))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists],
-                                                 ["row", "doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+                         for ids, bounds in aligner.align([t or "" for t in part.column(2).to_pylist()])]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], ["row", "doc_id", "a_ids", "b_ids"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return saved(rows.mapInArrow(run, ALIGNMENT), "alignments")
+    return saved(rows.mapInArrow(run, "row long, doc_id long, a_ids array<int>, b_ids array<int>"), "alignments")
 
 
-def token_slices(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def token_slices(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The rows of alignments, at most ``tokens`` tokens of A at a time; a longer document comes alone."""
     for batch in batches:
         offsets, first = batch.column(2).offsets.to_numpy(), 0
@@ -187,7 +170,7 @@ def batch_links(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray], s
 def count_links(alignments: DataFrame, a_model: str, b_model: bytes) -> DataFrame:
     """How often each two ids are linked: a_id, b_id, n, and best where no id of A has more links with b_id.  Saved."""
     lengths, same = _tables(a_model, b_model)
-    pairs_at_once = 1 << 22
+    pairs_at_once = 1 << 20
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone, pairs, waiting = np.zeros(len(same), np.int64), [], 0
@@ -216,9 +199,11 @@ def count_links(alignments: DataFrame, a_model: str, b_model: bytes) -> DataFram
     return saved(links.join(most, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best")), "links")
 
 
+@lru_cache(maxsize=1)
 def _tables(a_model: str, b_model: bytes) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    aligner = _aligner(a_model, b_model)
-    return (aligner.a_length, aligner.b_length), aligner.same
+    """The byte length of each token of either side, and the same-bytes ids."""
+    aligner = Aligner(a_model, b_model)
+    return aligner.lengths, aligner.same
 
 
 def score_documents(alignments: DataFrame, links: DataFrame, a_model: str, b_model: bytes, frequent: int = 1 << 17) -> DataFrame:
@@ -263,28 +248,27 @@ def score_documents(alignments: DataFrame, links: DataFrame, a_model: str, b_mod
         (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"))
 
 
-def alignment_digests(alignments: DataFrame) -> DataFrame:
-    """Per row n_a, n_b, n_groups and a hash of its groups, written ``a1,a2|b1;a3|b2,b3`` ('' without tokens)."""
+def written_groups(alignments: DataFrame, a_model: str, b_model: bytes) -> DataFrame:
+    """Per row n_a, n_b, n_groups and its groups as text, ``a1,a2|b1;a3|b2,b3`` ('' without tokens)."""
+    lengths, same = _tables(a_model, b_model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[list[bytes]] = []
+        names = [[f"{k}{mark}" for k in range(max(map(len, lengths)))] for mark in (",", "|", ";")]
         for batch in token_slices(batches):
-            sides = [batch.column(k).flatten().to_numpy() for k in (2, 3, 4, 5)]
-            top = int(max(sides[0].max(initial=0), sides[1].max(initial=0))) + 1
-            if not names or len(names[0]) < top:
-                names = [[b"%d%s" % (k, mark) for k in range(top)] for mark in (b",", b"|", b";")]
-            # Tokens in the order of writing: group by group, A before B; the last of each side closes it.
-            a_group, b_group = (np.repeat(np.arange(len(s)), s) for s in sides[2:])
-            order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-            marks = [np.zeros(len(ids), np.int64) for ids in sides[:2]]
-            for mark, sizes, value in zip(marks, sides[2:], (1, 2)):
-                mark[np.cumsum(sizes) - 1] = value
-            ids, mark = np.concatenate(sides[:2])[order].tolist(), np.concatenate(marks)[order].tolist()
-            written = [names[m][k] for k, m in zip(ids, mark)]
-            n_a, n_b, n_groups = (np.diff(batch.column(k).offsets.to_numpy()).astype(np.int64) for k in (2, 3, 4))
-            ends = np.cumsum(n_a + n_b).tolist()
-            hashes = [hashlib.sha256(b"".join(written[a:b])[:-1]).hexdigest() if b > a else "" for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_a, n_b, n_groups)), pa.array(hashes, pa.string())],
-                                             ["row", "n_a", "n_b", "n_groups", "groups_sha256"])
-
-    return alignments.mapInArrow(run, "row long, n_a long, n_b long, n_groups long, groups_sha256 string")
+            ids = [batch.column(k).flatten().to_numpy() for k in (2, 3)]
+            n_a, n_b = (np.diff(batch.column(k).offsets.to_numpy()).astype(np.int64) for k in (2, 3))
+            # Both sides of a text cover the same bytes, so no group reaches into the next text.
+            ends = [np.cumsum(length[x]) for length, x in zip(lengths, ids)]
+            group_ends = np.intersect1d(*ends, assume_unique=True)
+            # In the order of writing: group by group, A before B; the last token of a side closes it.
+            group = [np.searchsorted(group_ends, e) for e in ends]
+            order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+            marks = np.concatenate([np.where(np.isin(e, group_ends), mark, 0) for e, mark in zip(ends, (1, 2))])[order]
+            written = [names[m][k] for m, k in zip(marks.tolist(), np.concatenate(ids)[order].tolist())]
+            bounds = np.cumsum([0, *(n_a + n_b)]).tolist()
+            n_groups = np.diff(np.cumsum([0, *(marks == 2)])[bounds])
+            texts = ["".join(written[a:b])[:-1] for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_a, n_b, n_groups)), pa.array(texts, pa.string())],
+                                             ["row", "n_a", "n_b", "n_groups", "groups"])
+
+    return alignments.mapInArrow(run, "row long, n_a long, n_b long, n_groups long, groups string")
