@@ -1,17 +1,20 @@
 """Near-duplicate documents by MinHash bands with sequential Bayesian verification.
 
 1. Each document becomes its set of distinct word shingles.  Documents with
-   equal sets form one class, which its smallest id stands for from here on.
+   equal sets are one node from here on.
 2. MinHash signatures are cut into bands.  The number of bands follows from the
    similarity and from the accepted chance of missing a pair at that similarity.
-3. Documents that share a band are candidates.  Each bucket first compares all
-   members with one hub.  Members that this leaves in other components than the
-   hub are compared in later steps, so a bucket of n near copies costs n pairs
-   and no link between components is lost.
+3. Nodes that share a band are candidates.  Each such bucket compares its members
+   with one of them, the hub, so a bucket of n near copies costs n pairs.
 4. A candidate pair compares its signatures batch by batch and is dropped as
    soon as the posterior chance of reaching the similarity falls below ``miss``.
    Survivors are decided on their full shingle sets.
 5. Links are joined to components by label propagation with shortcuts.
+6. Members of different components may still be linked.  Two of them that are must
+   share a shingle among the first few of each, when rare shingles that their hub
+   lacks come first (see :func:`telling_shingles`).  Those that do form smaller
+   buckets.  There up to eight members outside the commonest component are compared with
+   all others; buckets with more such members are split again.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dwellgrid.llm.hashing import mix, shingle_sets
-from dwellgrid.llm.tables import saved
+from dwellgrid.llm.tables import Scratch, saved
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,29 @@ def band_keys(signatures: np.ndarray, rule: NearDuplicateRule) -> np.ndarray:
     return key.view(np.int64)
 
 
+def telling_shingles(own: np.ndarray, hub: np.ndarray, smallest: int, joined: bool, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where to look for a shingle that a set shares with each linked set of another component.
+
+    All sets have been compared with ``hub``; ``smallest`` is the least size among
+    them, and ``joined`` tells whether this one is in the hub's component.  Linked
+    sets of sizes n and m share at least p * (n + m) / (100 + p) shingles.  So in any
+    order of shingles that holds for both, the first one they share is followed by
+    nearly all others: it is among the first few of each.  Returned are the shingles
+    that the hub lacks, which come first, in any common order; then the first ones of
+    the others that count too; and how many count together.
+
+    One of two sets in different components is not linked with the hub.  It shares
+    less with the hub than with a partner as large as the hub, hence also something that
+    the hub lacks.  So the other shingles count only for partners smaller than the hub.
+    """
+    partner = max(smallest, -(-percent * len(own) // 100))
+    first = len(own) - -(-percent * (len(own) + partner) // (100 + percent)) + 1
+    in_hub = np.isin(own, hub, assume_unique=True)
+    lacking = own[~in_hub]
+    more = 0 if joined and len(own) >= len(hub) else max(0, first - len(lacking))
+    return lacking, own[in_hub][:more], first
+
+
 def least_matches(rule: NearDuplicateRule) -> list[tuple[int, int]]:
     """After n compared values, the fewest matches with which a pair stays a candidate.
 
@@ -88,6 +114,10 @@ def least_matches(rule: NearDuplicateRule) -> list[tuple[int, int]]:
     return out
 
 
+def _set_key(shingles: bytes) -> bytes | None:
+    return hashlib.blake2b(shingles, digest_size=16).digest() if shingles else None
+
+
 def _features(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Per document the size of its set, a 128-bit key of the set, signature and band keys."""
 
@@ -96,7 +126,7 @@ def _features(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             sizes, keys, signatures = [], [], []
             for s in shingle_sets(batch.column(1), rule.shingle_words):
                 sizes.append(len(s))
-                keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                keys.append(_set_key(s.tobytes()))
                 if len(s):
                     signatures.append(signature(s, rule.hashes))
             stacked = np.stack(signatures) if signatures else np.zeros((0, rule.hashes), dtype=np.uint32)
@@ -114,7 +144,7 @@ def _features(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
-def _plausible(pairs: DataFrame, signatures: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+def _plausible(pairs: DataFrame, nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Pairs that the sequential test on their signatures keeps."""
     steps = least_matches(rule)
 
@@ -128,19 +158,31 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, rule: NearDuplicateRule)
                 alive, seen = alive[matches[alive] >= least], n
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(alive)) for k in (0, 1)], ["a", "b"])
 
-    sides = (pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa")), "a")
-             .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb")), "b"))
+    sides = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
+             .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b"))
     return sides.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, rule: NearDuplicateRule, tables: Scratch) -> DataFrame:
+    """``pairs`` of nodes a and b with their shingle sets, sa and sb, made again from the texts."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), rule.shingle_words)],
-                                           pa.binary())], ["id", "shingles"])
+            sets = [s.tobytes() for s in shingle_sets(batch.column(0), rule.shingle_words)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, sets), pa.binary()), pa.array(sets, pa.binary())],
+                                             ["set_key", "shingles"])
+
+    wanted = tables.save(nodes.select("node", "first_id", "set_key").join(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    sets = tables.save(texts.mapInArrow(run, "set_key binary, shingles binary").join(wanted, "set_key")
+                       .select("node", "shingles").dropDuplicates(["node"]))
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
+
+
+def _linked(pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Pairs whose full shingle sets reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,30 +194,97 @@ def _linked(docs: DataFrame, pairs: DataFrame, rule: NearDuplicateRule) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], ["a", "b"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-                 .dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
-    return (pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-            .select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long"))
+    return pairs.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """For every id in ``links`` (a, b) the smallest id it can reach, as (id, label)."""
-    both = saved(links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
-                                                F.struct(F.col("b").alias("id"), F.col("a").alias("other")))).alias("x"))
-                 .select("x.*").distinct(), "links")
-    labels = saved(both.groupBy("id").agg(F.least(F.col("id"), F.min("other")).alias("label")), "labels")
+def components(links: DataFrame, tables: Scratch) -> DataFrame:
+    """For every node in ``links`` (a, b) the smallest node it can reach, as (node, label)."""
+    both = tables.save(links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                                                      F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("x"))
+                       .select("x.*").distinct())
+    labels = tables.save(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("label")))
     while True:
-        near = (both.join(labels.withColumnRenamed("id", "other"), "other")
-                .groupBy("id").agg(F.min("label").alias("near")))
-        next_labels = labels.join(near, "id").select("id", "label", F.least("label", "near").alias("best"))
-        jump = labels.select(F.col("id").alias("best"), F.col("label").alias("further"))
-        labels = saved(next_labels.join(jump, "best").select(
-            "id", F.least("best", "further").alias("label"), (F.least("best", "further") < F.col("label")).alias("moved")),
-            "labels")
+        near = (both.join(labels.withColumnRenamed("node", "other"), "other")
+                .groupBy("node").agg(F.min("label").alias("near")))
+        next_labels = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("best"))
+        jump = labels.select(F.col("node").alias("best"), F.col("label").alias("further"))
+        labels = tables.save(next_labels.join(jump, "best").select(
+            "node", F.least("best", "further").alias("label"), (F.least("best", "further") < F.col("label")).alias("moved")))
         if labels.where("moved").isEmpty():
-            return labels.select("id", "label")
+            return labels.select("node", "label")
+
+
+def _hub_pairs(bands: DataFrame) -> DataFrame:
+    """Members of each band's bucket with its hub; bands with the same hub become one bucket.
+
+    The hub is the member that shares bands with the most others, the likely original of
+    a group of copies.  It links the group with one pair for each copy.
+    """
+    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    ranked = shared.select("band", "node", "n_shingles").join(weights, "node")
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("top")).select("band", F.col("top.node").alias("hub"))
+    return (ranked.join(hubs, "band").where("node != hub").select(F.col("hub").alias("bucket"), "node", "n_shingles", "hub").distinct()
+            .withColumns({"joined": F.lit(False), "open": F.lit(True)}))
+
+
+def _outsider_pairs(entries: DataFrame, hubs: int) -> DataFrame:
+    """Members of each bucket with the first ``hubs`` of those outside its commonest component.
+
+    Each pair across components has such a member.  A bucket with more of them stays ``open``.
+    """
+    main = (entries.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"))
+            .select("bucket", F.col("top.label").alias("main"), (F.col("all") - F.col("top.n")).alias("outside")).where("outside > 0"))
+    members = entries.join(main, "bucket")
+    chosen = (members.where("label != main").withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
+              .where(F.col("rank") <= hubs).select("bucket", "rank", F.col("node").alias("hub"), F.col("label").alias("hub_label")))
+    joined, open_ = F.col("label") == F.col("hub_label"), (F.col("rank") == 1) & (F.col("outside") > hubs)
+    return (members.join(chosen, "bucket").where((F.col("node") != F.col("hub")) & (~joined | open_))
+            .select("bucket", "node", "n_shingles", "hub", joined.alias("joined"), open_.alias("open")))
+
+
+def _smaller_buckets(families: DataFrame, labels: DataFrame, docs: DataFrame, nodes: DataFrame,
+                     rule: NearDuplicateRule, tables: Scratch) -> DataFrame:
+    """Buckets of members of a family that share a telling shingle and lie in several components.
+
+    The shingles that the hub lacks are ordered by how many members have them, rare ones first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            smallest, joined = (batch.column(k).to_pylist() for k in (4, 5))
+            found = [telling_shingles(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64),
+                                      least, same, rule.percent)
+                     for x, y, least, same in zip(batch.column(2), batch.column(3), smallest, joined)]
+            lists = [pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *(len(f[k]) for f in found)]).astype(np.int32)),
+                pa.array(np.concatenate([np.zeros(0, np.uint64), *(f[k] for f in found)]).view(np.int64))) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists, pa.array([f[2] for f in found], pa.int64())],
+                                             ["bucket", "node", "lacking", "others", "first"])
+
+    own = families.drop("joined", "open").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    hubs = labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+    members = tables.save(own.join(hubs, "hub", "left").withColumn("hub_label", F.coalesce("hub_label", "hub")))
+    open_ = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.min("label").alias("low"),
+                                    F.max("label").alias("high")).where("low != high").select("bucket", "smallest")
+    pairs = tables.save(members.join(open_, "bucket").select(
+        "bucket", F.col("node").alias("a"), F.col("hub").alias("b"), "smallest", (F.col("label") == F.col("hub_label")).alias("joined")))
+    found = tables.save(_with_sets(pairs, docs, nodes, rule, tables).select("bucket", "a", "sa", "sb", "smallest", "joined")
+                        .mapInArrow(run, "bucket long, node long, lacking array<long>, others array<long>, first long"))
+    lacking = found.select("node", "bucket", F.size("lacking").alias("n"), "first", F.explode("lacking").alias("shingle"))
+    common = lacking.groupBy("bucket", "shingle").agg(F.count("*").alias("members")).where("members > 1")
+    # A member's shingles that no other has come first of all, and form no bucket.
+    one = Window.partitionBy("bucket", "node")
+    ranked = lacking.join(common, ["bucket", "shingle"]).withColumn(
+        "place", F.col("n") - F.count("*").over(one) + F.row_number().over(one.orderBy("members", "shingle")))
+    keys = ranked.where("place <= first").select("bucket", "node", "shingle").unionByName(
+        found.select("bucket", "node", F.explode("others").alias("shingle")))
+    entries = tables.save(keys.select("node", F.xxhash64("bucket", "shingle").alias("bucket")).distinct())
+    known = members.select("node", "n_shingles", "label").distinct()
+    several = (entries.join(known, "node").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low != high").select("bucket"))
+    return entries.join(several, "bucket").join(known, "node").select("bucket", "node", "n_shingles", "label")
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
@@ -184,64 +293,34 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     ``component_id`` is the smallest doc_id that links reach, the document
     itself included, and ``kept`` marks the document with that id.  Null texts
     and texts without words have no shingles and are linked with nothing.
-    Repeated rows stay, each with the same result; a row without an id has no
-    component of its own.  Other columns of ``docs`` are ignored.
-    """
-    features = saved(_features(docs, rule), "signatures")
-    classes = features.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    own = saved(features.join(classes, "set_key", "left").select("doc_id", "n_shingles", "first_id"), "classes")
-    alone = (features.where("set_key is not null and doc_id is not null")
-             .join(classes, (features.set_key == classes.set_key) & (features.doc_id == classes.first_id), "left_semi"))
-    entries = alone.select("doc_id", F.explode("bands").alias("band")).distinct()
-    # The document that shares bands with the most others is the likely original of a group of
-    # copies; as the hub of all its buckets it links the group with one pair for each copy.
-    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(entries.join(sizes, "band"), "shared-bands")
-    weights = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    ranked = shared.select("band", "doc_id").join(weights, "doc_id").withColumn("order", F.struct(-F.col("weight"), "doc_id"))
-    hubs = ranked.groupBy("band").agg(F.min("order").alias("first")).select("band", F.col("first.doc_id").alias("hub"))
-    members = saved(ranked.join(hubs, "band"), "buckets")
-
-    pairs = members.where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-    links, labels, step = None, None, 1
-    while True:
-        pairs = saved(pairs, "candidates")
-        if pairs.isEmpty():
-            break
-        found = saved(_linked(docs, saved(_plausible(pairs, features, rule), "plausible"), rule), "linked")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        step *= 8
-        members, pairs = _open_pairs(members, labels, step)
-    result = own
-    if labels is not None:
-        result = own.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
-    else:
-        result = own.withColumn("label", F.lit(None).cast("long"))
-    component = F.coalesce("label", "first_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
-
-
-def _open_pairs(members: DataFrame, labels: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Buckets that still hold several components, and the next pairs to compare in them.
-
-    Every pair across two components has a member outside the hub's component.
-    Up to ``count`` such members of a bucket are compared with all the others
-    and then marked done, so the pairs grow only with the members not linked yet.
+    Repeated ids stay, and rows with the same id and other texts are told apart.  A row
+    without an id has a component only if a linked one has an id.
+    Other columns of ``docs`` are ignored.
     """
-    if "done" not in members.columns:
-        members = members.withColumn("done", F.col("doc_id") == F.col("hub"))
-    now = (members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-           .select("band", "hub", "doc_id", "order", "done", F.coalesce("label", "doc_id").alias("label")))
-    main = now.groupBy("band").agg(F.min_by("label", "order").alias("main"), F.min("label").alias("low"),
-                                   F.max("label").alias("high")).where("low != high").select("band", "main")
-    open_ = saved(now.join(main, "band"), "open-buckets")
-    order = Window.partitionBy("band").orderBy("order")
-    chosen = (open_.where("not done and label != main").withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= count).select("band", F.col("doc_id").alias("b"), F.col("label").alias("lb")))
-    pairs = (open_.join(chosen, "band").where("label != lb and not (done and doc_id != hub)")
-             .where("doc_id != hub").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
-    left = (open_.join(chosen.select("band", F.col("b").alias("doc_id"), F.lit(True).alias("now")), ["band", "doc_id"], "left")
-            .select("band", "hub", "doc_id", "order", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done")))
-    return left, pairs
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with Scratch(docs.sparkSession, "near-duplicates") as tables:
+        features = tables.save(_features(docs, rule))
+        nodes = tables.save(features.where("set_key is not null").groupBy("set_key").agg(
+            F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "bands")))
+            .withColumn("node", F.monotonically_increasing_id()))
+        pairs = tables.save(_hub_pairs(tables.save(nodes.select("node", "n_shingles", F.explode("bands").alias("band")))))
+        links, labels = None, docs.sparkSession.createDataFrame([], "node long, label long")
+        while not pairs.isEmpty():
+            new = pairs.where("not joined").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+            with Scratch(docs.sparkSession, "links") as own:
+                likely = own.save(_plausible(new, nodes, rule))
+                found = tables.save(_linked(_with_sets(likely, docs, nodes, rule, own), rule))
+            links = found if links is None else links.unionByName(found)
+            with Scratch(docs.sparkSession, "components") as own:
+                labels = tables.save(components(links, own))
+            with Scratch(docs.sparkSession, "buckets") as own:
+                entries = own.save(_smaller_buckets(pairs.where("open"), labels, docs, nodes, rule, own))
+                pairs = tables.save(_outsider_pairs(entries, hubs=8))
+        named = nodes.select("node", "set_key", "first_id").join(labels, "node", "left").withColumn(
+            "label", F.coalesce("label", "node"))
+        smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
+        found = features.select("doc_id", "n_shingles", "set_key").join(
+            named.join(smallest, "label").select("set_key", "component_id"), "set_key", "left")
+        component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+        return saved(found.select("doc_id", "n_shingles", component.alias("component_id"),
+                                  F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept")), "near-duplicates")

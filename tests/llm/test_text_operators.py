@@ -37,21 +37,54 @@ def near_texts():
     return out
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    texts = near_texts()
+def all_pairs(texts, percent=85):
+    """The size of each text's shingle set and the first text that links reach from it."""
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         sets.append({tuple(w[k:k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} if w else set())
-    label = list(range(len(texts)))
-    for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+    links = [(a, b) for b, y in enumerate(sets) for a, x in enumerate(sets[:b]) if x and y and 100 * len(x & y) >= percent * len(x | y)]
+    label, before = list(range(len(texts))), None
+    while label != before:
+        before = list(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return [len(s) for s in sets], label
+
+
+def large_family():
+    """Copies of one text with up to nine words changed, left out or added, often the same ones."""
+    rng = random.Random(8)
+    original = [f"w{k}" for k in range(120)]
+    out = []
+    for _ in range(400):
+        copy = list(original)
+        for _ in range(rng.randrange(10)):
+            at = rng.choice([7, 50, rng.randrange(len(copy))])
+            copy[at:at + rng.randrange(2)] = rng.choice([[], ["new"], [f"n{rng.randrange(40)}"]])
+        out.append(" ".join(copy))
+    return out
+
+
+@pytest.mark.parametrize("made", [near_texts, large_family])
+def test_near_duplicates_equal_all_pairs(spark, made):
+    texts = made()
+    sizes, label = all_pairs(texts)
     found = near_duplicates.near_duplicates(table(spark, texts), near_duplicates.NearDuplicateRule(3, 85)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == [
-        (k, len(s), label[k], label[k] == k) for k, s in enumerate(sets)]
+        (k, n, label[k], label[k] == k) for k, n in enumerate(sizes)]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    rows = [(1, one), (1, two), (2, two + " more"), (3, one), (3, one), (None, one + " more"), (None, "alone here now")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == sorted(
+        [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1), (None, 1), (None, None)], key=str)
+
+
+def test_near_duplicates_of_an_empty_table(spark):
+    assert near_duplicates.near_duplicates(table(spark, ["x"]).limit(0)).count() == 0
 
 
 def test_repeated_strings_equal_a_count_of_all(spark):
