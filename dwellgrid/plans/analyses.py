@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.geo import haversine_m
 from dwellgrid.operators import places as places_op
 from dwellgrid.operators import tracks as tracks_op
+from dwellgrid.operators.cells import with_cells
 from dwellgrid.operators.fixes import field_problems
+from dwellgrid.operators.flows import flow_rank
 from dwellgrid.plans.context import Run
 
 
@@ -73,7 +75,10 @@ def trips_between_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows between different exclusive regions on consecutive stays."""
-    run = Run(spark, data_dir)
+    return _region_moves(Run(spark, data_dir))
+
+
+def _region_moves(run: Run) -> DataFrame:
     m = run.exclusive_membership().select("user_id", "arrival", "seed_x", "seed_y")
     t = (_trips(run)
          .join(m.withColumnsRenamed({"arrival": "from_arrival", "seed_x": "from_seed_x", "seed_y": "from_seed_y"}),
@@ -86,6 +91,30 @@ def region_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_transitions"), F.countDistinct("user_id").alias("n_users"))
 
 
+def region_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive regions by how much travel leads to them, directly or through others."""
+    run = Run(spark, data_dir)
+    return flow_rank(run.regions("exclusive", "one").select("seed_x", "seed_y"), _region_moves(run))
+
+
+def home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's likely home: the cell where their logger was on most nights, 22:00 to 06:00 town time."""
+    run = Run(spark, data_dir)
+    people = run.table("participants").join(run.towns(), "town_id").select("user_id", "utc_offset_min")
+    fixes = (with_cells(run.fixes.select("user_id", "ts", "lat", "lon")).join(people, "user_id")
+             .withColumn("local", F.timestamp_add("MINUTE", F.col("utc_offset_min"), F.col("ts")))
+             .where((F.hour("local") >= 22) | (F.hour("local") < 6)))
+    # Two hours on, a whole night lies on one date.
+    nights = fixes.groupBy("user_id", "cell_x", "cell_y", F.to_date(F.col("local") + F.expr("INTERVAL 2 HOURS")).alias("night")).agg(
+        F.count(F.lit(1)).alias("n_fixes"))
+    cells = nights.groupBy("user_id", "cell_x", "cell_y").agg(F.count(F.lit(1)).alias("n_nights"), F.sum("n_fixes").alias("n_fixes"))
+    homes = cells.groupBy("user_id").agg(F.max(F.struct(
+        "n_nights", "n_fixes", (-F.col("cell_x")).alias("west"), (-F.col("cell_y")).alias("north"))).alias("home"))
+    logged = nights.select("user_id", "night").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("nights_logged"))
+    return homes.join(logged, "user_id").select(
+        "user_id", (-F.col("home.west")).alias("cell_x"), (-F.col("home.north")).alias("cell_y"), "home.n_nights", "nights_logged")
+
+
 def stay_start_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay counts by UTC weekday (1 Monday) and hour of arrival."""
     s = Run(spark, data_dir).stays()

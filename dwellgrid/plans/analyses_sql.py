@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dwellgrid.plans.reference_sql import (
     STAY_POINTS_SQL, STAY_REGIONS_BANDED_SQL, VALID_FIXES_SQL, PARSED_FIELDS_SQL, _dist,
-    _exclusive_cells, _regions, _cells,
+    _STEP, _exclusive_cells, _regions, _cells,
 )
 
 _EXCL_CELLS = _exclusive_cells("one")
@@ -201,7 +201,21 @@ SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS n_fixes,
        list({{'ts': ts, 'seq': seq, 'lat': lat, 'lon': lon}} ORDER BY ts, seq) AS track
 FROM ({VALID_FIXES_SQL}) GROUP BY user_id, CAST(ts AS DATE)"""
 
+HOME_CELLS_SQL = f"""
+WITH night AS (
+  SELECT f.user_id, f.ts + t.utc_offset_min * INTERVAL 1 MINUTE AS local,
+         CAST(floor((f.lon + 180) / {_STEP}) AS BIGINT) AS cell_x, CAST(floor(abs(f.lat - 90) / {_STEP}) AS BIGINT) AS cell_y
+  FROM ({VALID_FIXES_SQL}) f JOIN participants p USING (user_id) JOIN towns t USING (town_id)
+  WHERE hour(local) >= 22 OR hour(local) < 6),
+cell AS (
+  SELECT user_id, cell_x, cell_y, count(DISTINCT CAST(local + INTERVAL 2 HOUR AS DATE)) AS n_nights, count(*) AS n
+  FROM night GROUP BY ALL)
+SELECT user_id, cell_x, cell_y, n_nights, nights_logged
+FROM cell JOIN (SELECT user_id, count(DISTINCT CAST(local + INTERVAL 2 HOUR AS DATE)) AS nights_logged FROM night GROUP BY ALL) USING (user_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_nights DESC, n DESC, cell_x, cell_y) = 1"""
+
 ANALYSES_SQL = {
+    "home_cells": HOME_CELLS_SQL,
     "user_region_visits": USER_REGION_VISITS_SQL,
     "region_popularity": REGION_POPULARITY_SQL,
     "top_regions_per_town": TOP_REGIONS_PER_TOWN_SQL,
