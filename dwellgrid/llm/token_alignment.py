@@ -14,7 +14,6 @@ crosses the end of a word.  Each distinct part between such ends is encoded once
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
