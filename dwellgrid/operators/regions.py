@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import footprint_columns
 from dwellgrid.functions.grid import is_grid_neighbour
-from dwellgrid.operators.cells import grid_neighbours, rank_cells, symmetric_neighbours
+from dwellgrid.operators.cells import grid_neighbours, rank_cells, symmetric_neighbours, with_cells
 from dwellgrid.operators.ranking import running_max_by_block
 from dwellgrid.params import DEFAULT, GRID_COLS, Params
 from dwellgrid.session import checkpoint_root
@@ -166,10 +166,11 @@ def summarize_regions(region_cells: DataFrame, counts: DataFrame, params: Params
 
     Columns: scope_id, seed_x, seed_y, lat, lon, n_cells, n_stays, neighbour_ratio.
     The centroid is the mean over all member stay points; a stay in cells of
-    several regions counts in each.
+    several regions counts in each.  Where ``counts`` has a scope_id, a cell has
+    counts of its own in each scope.
     """
-    return (region_cells.join(counts.select("cell_x", "cell_y", "n_stays", "sum_lat", "sum_lon"),
-                              ["cell_x", "cell_y"])
+    key = [c for c in ("scope_id", "cell_x", "cell_y") if c in counts.columns]
+    return (region_cells.join(counts.select(*key, "n_stays", "sum_lat", "sum_lon"), key)
             .groupBy("scope_id", "seed_x", "seed_y")
             .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("n_stays").alias("n_stays"),
                  F.sum("sum_lat").alias("s_lat"), F.sum("sum_lon").alias("s_lon"))
@@ -193,6 +194,33 @@ def region_members(stay_cells: DataFrame, region_cells: DataFrame, regions: Data
         .select("scope_id", "seed_x", "seed_y", "user_id", "arrival")
 
 
+def region_turnover(stays: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Exclusive regions of each UTC year of arrival, with the cells they share with the years around.
+
+    Each year is a scope of its own.  ``cells_before`` and ``cells_after`` count the
+    region's cells that lie in kept regions of the year before and after, and are
+    null when that year has no stays.
+    """
+    counts = (with_cells(stays.withColumn("scope_id", F.year("arrival").cast("bigint")))
+              .groupBy("scope_id", "cell_x", "cell_y")
+              .agg(F.count(F.lit(1)).alias("n_stays"), F.sum("lat").alias("sum_lat"), F.sum("lon").alias("sum_lon"))
+              .checkpoint(eager=True))
+    cells = region_cells_exclusive(counts).checkpoint(eager=True)
+    regions = summarize_regions(cells, counts, params)
+    kept = kept_region_cells(cells, regions)
+    out, shared = regions, kept
+    for name, step in (("before", 1), ("after", -1)):
+        other = kept.select((F.col("scope_id") + step).alias("scope_id"), "cell_x", "cell_y", F.lit(1).alias(name))
+        shared = shared.join(other, ["scope_id", "cell_x", "cell_y"], "left")
+        years = counts.select((F.col("scope_id") + step).alias("scope_id"), F.lit(True).alias(f"any_{name}")).distinct()
+        out = out.join(years, "scope_id", "left")
+    region = ["scope_id", "seed_x", "seed_y"]
+    shared = shared.groupBy(*region).agg(F.count("before").alias("before"), F.count("after").alias("after"))
+    return out.join(shared, region).select(
+        F.col("scope_id").cast("int").alias("year"), "seed_x", "seed_y", "lat", "lon", "n_cells", "n_stays",
+        *[F.when(F.col(f"any_{name}"), F.col(name)).alias(f"cells_{name}") for name in ("before", "after")])
+
+
 def region_overlaps(region_cells: DataFrame, regions: DataFrame, counts: DataFrame) -> DataFrame:
     """Pairs of kept regions of a scope sharing member cells, listed once (a < b)."""
     kept = kept_region_cells(region_cells, regions)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import haversine_m
+from dwellgrid.operators import encounters as encounters_op
 from dwellgrid.operators import places as places_op
+from dwellgrid.operators import regions as regions_op
 from dwellgrid.operators import tracks as tracks_op
 from dwellgrid.operators.cells import with_cells
 from dwellgrid.operators.fixes import field_problems
 from dwellgrid.operators.flows import flow_rank
+from dwellgrid.operators.similarity import similar_users
 from dwellgrid.plans.context import Run
 
 
@@ -115,6 +118,23 @@ def home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", (-F.col("home.west")).alias("cell_x"), (-F.col("home.north")).alias("cell_y"), "home.n_nights", "nights_logged")
 
 
+def region_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay regions of each calendar year: which are new, which last and which are abandoned."""
+    run = Run(spark, data_dir)
+    return regions_op.region_turnover(run.stays(), run.params)
+
+
+def user_similarity_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user about the ten users with the most similar region visits."""
+    return similar_users(_visits(Run(spark, data_dir)).select("user_id", "seed_x", "seed_y", "n_visits").checkpoint(eager=True))
+
+
+def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When two users were within 200 m and a minute of each other; a fix at 0, 0 is a logger without a position."""
+    fixes = Run(spark, data_dir).fixes
+    return encounters_op.encounters(fixes.where((F.col("lat") != 0) | (F.col("lon") != 0)))
+
+
 def stay_start_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay counts by UTC weekday (1 Monday) and hour of arrival."""
     s = Run(spark, data_dir).stays()

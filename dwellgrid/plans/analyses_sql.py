@@ -214,7 +214,51 @@ SELECT user_id, cell_x, cell_y, n_nights, nights_logged
 FROM cell JOIN (SELECT user_id, count(DISTINCT CAST(local + INTERVAL 2 HOUR AS DATE)) AS nights_logged FROM night GROUP BY ALL) USING (user_id)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_nights DESC, n DESC, cell_x, cell_y) = 1"""
 
+def _region_turnover(years: range) -> str:
+    """Regions of each of ``years``, which must hold all stays."""
+    def cells(year: int) -> str:
+        return _exclusive_cells("one", f"SELECT * FROM s WHERE year(arrival) = {year}")
+
+    regions = " UNION ALL ".join(
+        f"SELECT {y} AS year, * FROM ({_regions(cells(y), f'SELECT * FROM s WHERE year(arrival) = {y}')})" for y in years)
+    members = " UNION ALL ".join(f"SELECT {y} AS year, * FROM ({cells(y)})" for y in years)
+    shared = """CASE WHEN EXISTS (SELECT 1 FROM s WHERE year(arrival) = r.year {0} 1) THEN
+      (SELECT count(*) FROM k a JOIN k b ON b.year = a.year {0} 1 AND a.cell_x = b.cell_x AND a.cell_y = b.cell_y
+       WHERE a.year = r.year AND a.seed_x = r.seed_x AND a.seed_y = r.seed_y) END"""
+    return f"""
+WITH s AS MATERIALIZED ({STAY_POINTS_SQL}), r AS MATERIALIZED ({regions}), m AS MATERIALIZED ({members}),
+k AS MATERIALIZED (SELECT m.* FROM m SEMI JOIN r USING (year, seed_x, seed_y))
+SELECT year, seed_x, seed_y, lat, lon, n_cells, n_stays,
+       {shared.format('-')} AS cells_before, {shared.format('+')} AS cells_after
+FROM r"""
+
+
+REGION_TURNOVER_SQL = _region_turnover(range(2020, 2025))
+
+ENCOUNTERS_SQL = f"""
+WITH f AS MATERIALIZED (SELECT user_id, ts, lat, lon FROM ({VALID_FIXES_SQL}) WHERE lat <> 0 OR lon <> 0),
+close AS MATERIALIZED (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, a.ts AS a_ts, b.ts AS b_ts
+  FROM f a JOIN f b ON a.user_id < b.user_id AND b.ts BETWEEN a.ts - INTERVAL 60 SECOND AND a.ts + INTERVAL 60 SECOND
+  WHERE {_dist('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 200),
+times AS (SELECT user_a, user_b, a_ts AS ts FROM close UNION SELECT user_a, user_b, b_ts FROM close),
+cut AS (SELECT *, coalesce(epoch(ts) - epoch(lag(ts) OVER w) > 1200, true) AS starts FROM times
+        WINDOW w AS (PARTITION BY user_a, user_b ORDER BY ts)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_a, user_b ORDER BY ts) AS n FROM cut)
+SELECT user_a, user_b, min(ts) AS start_ts, max(ts) AS end_ts FROM numbered GROUP BY user_a, user_b, n"""
+
+USER_SIMILARITY_SQL = f"""
+WITH v AS MATERIALIZED ({USER_REGION_VISITS_SQL}),
+size AS (SELECT user_id, sqrt(sum(n_visits * n_visits)) AS length FROM v GROUP BY user_id),
+dot AS (SELECT a.user_id, b.user_id AS other_id, sum(a.n_visits * b.n_visits) AS dot
+        FROM v a JOIN v b ON a.seed_x = b.seed_x AND a.seed_y = b.seed_y AND a.user_id <> b.user_id GROUP BY ALL)
+SELECT user_id, other_id, dot / (s.length * o.length) AS similarity
+FROM dot JOIN size s USING (user_id) JOIN size o ON o.user_id = other_id
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 12) DESC, other_id) <= 10"""
+
 ANALYSES_SQL = {
+    "region_turnover": REGION_TURNOVER_SQL,
+    "encounters": ENCOUNTERS_SQL,
     "home_cells": HOME_CELLS_SQL,
     "user_region_visits": USER_REGION_VISITS_SQL,
     "region_popularity": REGION_POPULARITY_SQL,
