@@ -190,7 +190,7 @@ def region_recommendation_backtest(spark: SparkSession, data_dir: str, report_di
     The share of hidden regions that each list finds is written to ``report_dir`` (a new
     folder under the checkpoint root when not given)."""
     ranks = hidden_region_ranks(_visits(Run(spark, data_dir)).checkpoint(eager=True)).checkpoint(eager=True)
-    ranks.agg(F.count(F.lit(1)).alias("hidden"), *[(F.count(f"{name}_rank") / F.count(F.lit(1))).alias(f"{name}_share")
+    ranks.agg(F.count(F.lit(1)).alias("hidden"), *[F.avg(F.col(f"{name}_rank").isNotNull().cast("int")).alias(f"{name}_share")
                                                   for name in ("popular", "model")]).write.mode("overwrite").json(
         report_dir or scratch_path(spark, "recommendation-backtest"))
     return ranks

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from dwellgrid.plans.learning import hidden_region_ranks, suggested_activities
+from dwellgrid.plans.learning import hidden_region_ranks, region_recommendation_backtest, suggested_activities
 
 NOTES = "note_id long, user_id long, noted_at timestamp, lat double, lon double, activity string, rating int, body string"
 VISITS = "user_id long, seed_x long, seed_y long, n_visits long, first_arrival timestamp"
@@ -60,3 +60,12 @@ def test_hidden_regions_in_both_lists(spark):
 
 def test_nothing_to_hide(spark):
     assert hidden_region_ranks(spark.createDataFrame([(1, 1, 1, 1, DAY)], VISITS)).collect() == []
+
+
+def test_report_of_the_backtest(spark, data_root, tmp_path):
+    for folder in ("sf0.001", "sf0.01"):
+        ranks = region_recommendation_backtest(spark, f"{data_root}/{folder}", str(tmp_path / folder)).collect()
+        report = spark.read.json(str(tmp_path / folder)).first().asDict()
+        assert report["hidden"] == len(ranks)
+        if ranks:
+            assert report["model_share"] == sum(r.model_rank is not None for r in ranks) / len(ranks)
