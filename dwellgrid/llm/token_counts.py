@@ -6,12 +6,14 @@ same place agree from there on.  A long text is encoded in overlapping chunks;
 each chunk hands over to the next at such a common boundary, away from the ends
 of both.  Where an overlap has none, it is widened over the whole next chunk.
 
-White space always ends a pre-token and is dropped.  Texts of one chunk use this:
-their runs between ASCII white space are encoded once each and remembered.
+Some tokenizers drop white space, which then always ends a pre-token.  For these,
+texts of one chunk are cut at ASCII white space, and each run is encoded once and
+remembered.  Others encode such texts whole.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -39,11 +41,22 @@ class TokenCounter:
 
         if not 2 * guard < overlap < chunk:
             raise ValueError("need 2 * guard < overlap < chunk")
-        self.library = Tokenizer.from_str(model)
+        # Without special tokens a post-processor adds nothing; it only takes white space out of offsets.
+        self.library = Tokenizer.from_str(json.dumps(json.loads(model) | {"post_processor": None}))
         self.library.no_truncation()
         self.library.no_padding()
         self.chunk, self.overlap, self.guard, self.remember = chunk, overlap, guard, remember
         self.known: dict[bytes, int] = {}
+        self.drops_space = self._drops_space()
+
+    def _drops_space(self) -> bool:
+        """Whether ASCII white space only separates: no token holds it or depends on it."""
+        def ids(text: str) -> list[int]:
+            return self.library.encode(text, add_special_tokens=False).ids
+
+        added = self.library.get_added_tokens_decoder().values()
+        return (not any(c.isspace() for token in added for c in token.content)
+                and all(ids(f"{s}a{s}{s}b.{s}") == ids("a") + ids("b.") for s in " \t\n\r\v\f"))
 
     def _chunk(self, text: str, start: int, end: int) -> tuple[int, int, dict[int, int], int]:
         """Encode text[start:end]; its pre-token starts with the number of tokens before each."""
@@ -75,9 +88,9 @@ class TokenCounter:
 
     def batch(self, texts: list[bytes]) -> list[int]:
         """Tokens of each UTF-8 text; hold at most a few megabytes at a time."""
-        if len(self.known) > self.remember:
+        if len(self.known) > self.remember or not self.drops_space:
             self.known.clear()
-        runs = [t.split() if len(t) <= self.chunk else None for t in texts]
+        runs = [None if len(t) > self.chunk else t.split() if self.drops_space else [t] for t in texts]
         new = [r for r in set().union(*(r for r in runs if r)) if r not in self.known]
         for k in range(0, len(new), 20_000):
             part = new[k:k + 20_000]

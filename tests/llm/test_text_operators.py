@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from dwellgrid.llm import decontamination, languages, near_duplicates, personal_data, repeated_text
 from dwellgrid.llm.piece_transducer import PieceTransducer, decode_documents, encode_documents
-from dwellgrid.llm.token_counts import TokenCounter, count_tokens
+from dwellgrid.llm.token_counts import count_tokens
 
 DOCS = "doc_id long, text string, bands string"  # ``bands`` clashes with a name the operators use inside
 
@@ -175,11 +176,15 @@ def test_pieces_equal_the_library(spark):
     assert PieceTransducer(model).decode(PieceTransducer(model).encode("a▁b")) == "a b"
 
 
-def test_token_counts_equal_the_library(spark):
-    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])  # the second keeps white space
+def test_token_counts_equal_the_library(spark, name):
+    with open(tokenizer(name), encoding="utf-8") as f:
         model = f.read()
-    texts = [None, "", "a<|endoftext|>b " * 60, "x" * 2000, "it's'll " * 100, "é ́" * 300, "日本" * 900, "Hello wörld " * 200]
-    library = TokenCounter(model).library
+    rng = random.Random(5)
+    texts = [None, "", "a<|endoftext|>b " * 60, "x" * 2000, "it's'll " * 100, "é ́" * 300, "日本" * 900, "Hello wörld " * 200,
+             " two  spaces\n\n and\tmore ", "a" + " " * 900 + "b" + "\n" * 700]
+    texts += ["".join(rng.choices(["a", "it's", " ", "  ", "\n", "\t", "é", "山", "12", ".", " " * 90], k=400)) for _ in range(30)]
+    library = Tokenizer.from_str(model)
     expected = [len(library.encode(t or "", add_special_tokens=False)) for t in texts]
     for settings in ({}, {"chunk": 300, "overlap": 140, "guard": 32}):
         rows = count_tokens(table(spark, texts), model, limit=500, **settings).orderBy("doc_id").collect()
