@@ -3,7 +3,10 @@
 import math
 import random
 
+from compare import duck, same_rows
 from dwellgrid.operators.similarity import similar_users
+from dwellgrid.plans.analyses import user_similarity_lsh
+from dwellgrid.plans.analyses_sql import USER_SIMILARITY_SQL
 
 VISITS = "user_id long, seed_x long, seed_y long, n_visits long"
 
@@ -49,3 +52,8 @@ def test_few_users_get_exact_lists(spark):
     low = round(1 / math.sqrt(5), 6)
     assert sorted(got) == [(1, 2, 1.0, 1), (1, 3, low, 2), (2, 1, 1.0, 1), (2, 3, low, 2), (3, 1, low, 1), (3, 2, low, 2)]
     assert similar_users(spark.createDataFrame([], VISITS)).collect() == []
+
+
+def test_job_matches_the_exact_lists_of_few_users(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert same_rows(user_similarity_lsh(spark, folder).toPandas(), duck(folder).execute(USER_SIMILARITY_SQL).df()) is None
