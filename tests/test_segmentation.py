@@ -101,3 +101,11 @@ def test_enlarged_tracks_equal_a_sequential_scan(spark, data_root):
                 want.append((user, int(g["copy_id"].iloc[a]), int(t[0]), int(t[-1]), len(t)))
     got = stay_points_on_enlarged(spark, folder).selectExpr("user_id", "copy_id", "unix_seconds(arrival)", "unix_seconds(leave)", "n_fixes")
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_each_partition_of_chunks_is_in_track_order(spark):
+    # Chunks are scanned a partition at a time, so many short tracks cost no more than a few long ones.
+    df = spark.range(3000).selectExpr("(id * 7919) % 500 as user_id", "id as seq", "0D as lat", "0D as lon",
+                                      "timestamp_seconds(1600000000 + (id * 104729) % 3000) as ts")
+    parts = with_chunks(df, Params(chunk_rows=500)).select("user_id", "ts", "seq").rdd.glom().collect()
+    assert sum(map(len, parts)) == 3000 and all(p == sorted(p) for p in parts)
