@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.parsing import parse_time, parse_user
 from dwellgrid.operators.datasets import enlarge
-from dwellgrid.operators.segments import scan_track, segment_fixes, with_chunks
+from dwellgrid.operators.segments import scan_track, segment_fixes, segment_runs, with_chunks
 from dwellgrid.operators.stays import stay_points
 from dwellgrid.params import Params
 from dwellgrid.plans.pipeline import stay_points_on_enlarged
@@ -109,3 +109,22 @@ def test_each_partition_of_chunks_is_in_track_order(spark):
                                       "timestamp_seconds(1600000000 + (id * 104729) % 3000) as ts")
     parts = with_chunks(df, Params(chunk_rows=500)).select("user_id", "ts", "seq").rdd.glom().collect()
     assert sum(map(len, parts)) == 3000 and all(p == sorted(p) for p in parts)
+
+
+@pytest.mark.parametrize("chunk_rows", [20, 400, 50_000])
+def test_runs_sum_up_each_segment(spark, chunk_rows):
+    pdf = _track(5)
+    df = spark.createDataFrame(pdf).selectExpr("user_id", "seq", "timestamp_seconds(epoch) as ts", "lat", "lon")
+    runs = segment_runs(df, "include", Params(chunk_rows=chunk_rows)).toPandas()
+    want = pd.Series({s: a for s, (a, _) in _sequential(pdf, "include").items()}).value_counts().to_dict()
+    assert runs.groupby("anchor_seq")["n_fixes"].sum().to_dict() == want
+    once = pdf.drop_duplicates("seq")
+    assert np.isclose(runs["lat"].sum(), once["lat"].sum()) and np.isclose(runs["lon"].sum(), once["lon"].sum())
+
+
+def test_short_tracks_have_one_run_for_each_segment(spark):
+    # Made-up tracks: 100 users of 50 fixes each at one place.
+    df = spark.range(5000).selectExpr("id % 100 as user_id", "id as seq", "0D as lat", "0D as lon", "timestamp_seconds(1600000000 + id) as ts")
+    runs = segment_runs(df).groupBy("user_id").count().toPandas()
+    # Only the first user of a partition may have a track that goes on from the partition before.
+    assert len(runs) == 100 and runs["count"].sum() == 50 + 99
