@@ -33,10 +33,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """Keep one row of each group of near duplicates, the one with the smallest id."""
     rows = with_row_keys(docs)
     found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    # Both sides grow with the corpus, so neither is broadcast.
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id").hint("merge"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("first"))
     kept = saved(groups.groupBy("component_id").agg(first.alias("first")).select("first._row"), "kept-rows")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

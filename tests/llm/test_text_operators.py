@@ -84,6 +84,23 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
         [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1), (None, 1), (None, None)], key=str)
 
 
+def test_near_duplicates_broadcast_small_tables_only(spark, monkeypatch):
+    name, seen, plausible = "spark.sql.autoBroadcastJoinThreshold", [], near_duplicates._plausible
+    before = spark.conf.get(name)
+    monkeypatch.setattr(near_duplicates, "_plausible", lambda *args: seen.append(spark.conf.get(name)) or plausible(*args))
+    near_duplicates.near_duplicates(table(spark, near_texts()))
+    assert set(seen) == {"1m"} and spark.conf.get(name) == before
+
+
+def test_pairs_that_share_no_band_are_not_compared(spark):
+    """Nodes 1 and 2 met the hub 9 in different bands, nodes 3 and 4 in the same one."""
+    bands = spark.createDataFrame([(b, n, 5, 9) for b, n in [(1, 1), (1, 9), (2, 2), (2, 9), (3, 3), (3, 4), (3, 9)]],
+                                  "band long, node long, n_shingles long, hub long")
+    labels = bands.selectExpr("node", "node as label").distinct()
+    pairs = near_duplicates._pairs_across(near_duplicates._unsettled_bands(bands, labels))
+    assert [(r.node, r.hub) for r in pairs.collect()] == [(3, 4)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(table(spark, ["x"]).limit(0)).count() == 0
 
