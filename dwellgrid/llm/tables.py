@@ -4,18 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellgrid.session import scratch_path
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the folder named by ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage, survives lost executors, and gives the planner the
-    table's true size, so it broadcasts a join side only when it is small.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from dwellgrid.session import saved, scratch_path
 
 
 class Scratch:

@@ -128,3 +128,10 @@ def test_short_tracks_have_one_run_for_each_segment(spark):
     runs = segment_runs(df).groupBy("user_id").count().toPandas()
     # Only the first user of a partition may have a track that goes on from the partition before.
     assert len(runs) == 100 and runs["count"].sum() == 50 + 99
+
+
+def test_typed_fixes_are_read_from_columnar_files(spark):
+    """They are read three times, to count them, to find the ranges and to deal them out."""
+    fixes = spark.sql("SELECT 1L AS user_id, id AS seq, timestamp_seconds(id) AS ts, 0D AS lat, 0D AS lon FROM range(9)")
+    chunks = with_chunks(fixes)
+    assert chunks.count() == 9 and all(f.endswith(".parquet") for f in chunks.inputFiles()) and chunks.inputFiles()
