@@ -1,6 +1,6 @@
 """Typed fields of raw fixes."""
 
-from dwellgrid.operators.fixes import valid_fixes
+from dwellgrid.operators.fixes import rejected_fixes, valid_fixes
 from dwellgrid.sources.tables import RAW_FIXES_SCHEMA
 
 
@@ -9,6 +9,13 @@ def test_each_field_is_parsed_once(spark):
     assert plan.count("gettimestamp(") == 1
 
 
+def test_fields_are_judged_once_and_in_compiled_code(spark):
+    # Functions on arrays with a lambda are interpreted row by row.
+    raw = spark.createDataFrame([], RAW_FIXES_SCHEMA)
+    plans = [f(raw)._jdf.queryExecution().optimizedPlan().toString() for f in (valid_fixes, rejected_fixes)]
+    assert all(p.count("gettimestamp(") == 1 and "lambda" not in p for p in plans)
+
+
 def test_plain_and_odd_forms(spark):
     # Made-up rows: plain fields, fields with white space around them, and malformed ones.
     good = [("2022-01-02 03:04:05", "1.5", "-2", "7"), ("2022-01-02 03:04:05", " +1.5 ", " -2.", "\t7\n")]
