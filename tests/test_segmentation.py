@@ -135,3 +135,10 @@ def test_typed_fixes_are_read_from_columnar_files(spark):
     fixes = spark.sql("SELECT 1L AS user_id, id AS seq, timestamp_seconds(id) AS ts, 0D AS lat, 0D AS lon FROM range(9)")
     chunks = with_chunks(fixes)
     assert chunks.count() == 9 and all(f.endswith(".parquet") for f in chunks.inputFiles()) and chunks.inputFiles()
+
+
+def test_large_tables_have_longer_chunks(spark):
+    # Each partition has fixed costs, which would otherwise outweigh the scan itself.
+    df = spark.range(100_000).selectExpr("id % 100 as user_id", "id as seq", "0D as lat", "0D as lon", "timestamp_seconds(id) as ts")
+    cores = spark.sparkContext.defaultParallelism
+    assert with_chunks(df, Params(chunk_rows=100)).rdd.getNumPartitions() <= max(4 * cores, 200)
