@@ -10,12 +10,17 @@ per chunk, a prefix sum over the chunks, and a running count inside a chunk.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geo import haversine_m
 from dwellgrid.functions.parsing import normalise_tag
+from dwellgrid.operators.segments import with_chunks
 from dwellgrid.params import DEFAULT, Params
+from dwellgrid.session import saved
 
 
 def _chunked(fixes: DataFrame, params: Params) -> DataFrame:
@@ -42,6 +47,38 @@ def with_previous(fixes: DataFrame, cols: list[str], params: Params = DEFAULT) -
     }).drop("before", "first_in_chunk", *[f"in_{c}" for c in cols])
 
 
+def gap_counts(fixes: DataFrame, params: Params = DEFAULT, most_s: int = 600) -> tuple[DataFrame, DataFrame]:
+    """How often each gap of 1 to `most_s` whole seconds lies between neighbouring fixes of a user, and fixes per user.
+
+    Returns (user_id, gap, c) and (user_id, n); copies of a fix count once.  Each task reads one
+    chunk in track order, so its memory does not grow with the table.
+    """
+    parts = saved(with_chunks(fixes.select("user_id", "seq", "ts"), params).mapInArrow(
+        _chunk_gaps, "user_id long, chunk_no long, gap long, c long, first_s long, last_s long"), "gaps")
+    chunks = parts.filter("gap IS NULL")
+    before = F.lag("last_s").over(Window.partitionBy("user_id").orderBy("chunk_no"))
+    between = chunks.select("user_id", (F.col("first_s") - before).alias("gap"), F.lit(1).cast("bigint").alias("c"))
+    gaps = parts.select("user_id", "gap", "c").unionByName(between).filter(F.col("gap").between(1, most_s))
+    return gaps.groupBy("user_id", "gap").agg(F.sum("c").alias("c")), chunks.groupBy("user_id").agg(F.sum("c").alias("n"))
+
+
+def _chunk_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gaps within one partition in track order, then a row for each user with the number, first and last time of fixes."""
+    batches = list(batches)
+    if not sum(b.num_rows for b in batches):
+        return
+    rows = pa.Table.from_batches(batches).to_pandas()
+    rows = rows[(rows[["user_id", "ts", "seq"]] != rows[["user_id", "ts", "seq"]].shift()).any(axis=1)]
+    rows = rows.assign(s=rows["ts"] // 1_000_000)
+    by_user = rows.groupby(["user_id", "chunk_no"])["s"]
+    gaps = rows.assign(gap=by_user.diff()).dropna(subset="gap").astype({"gap": "int64"})
+    found = gaps.groupby(["user_id", "chunk_no", "gap"]).size().reset_index(name="c")
+    ends = by_user.agg(c="size", first_s="first", last_s="last").reset_index()
+    schema = pa.schema([(c, pa.int64()) for c in ("user_id", "chunk_no", "gap", "c", "first_s", "last_s")])
+    for part in (found.assign(first_s=None, last_s=None), ends.assign(gap=None)):
+        yield from pa.Table.from_pandas(part[schema.names], schema, preserve_index=False).to_batches()
+
+
 def running_count(df: DataFrame, flag: str, out: str) -> DataFrame:
     """out = number of rows with `flag` true among the user's rows up to and
     including this one, in (ts, seq) order.  `df` must carry chunk_no."""

@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from compare import duck
+from dwellgrid.operators.tracks import gap_counts
+from dwellgrid.params import Params
 from dwellgrid.plans import analyses
 from dwellgrid.plans.analyses_sql import USER_TRAJECTORY_DAYS_SQL
 
@@ -40,3 +42,12 @@ def test_day_tracks_ordered_and_counted(spark, data_root):
         keys = [(p.ts, p.seq) for p in r.track]
         assert keys == sorted(keys) and len(set(p.seq for p in r.track)) == r.n_fixes
         assert all(p.ts.date() == r.day for p in r.track)
+
+
+def test_gaps_are_counted_across_chunks(spark):
+    # Made-up tracks of two users, each fix there twice; chunks of 20 rows.
+    df = spark.range(200).selectExpr("id % 2 as user_id", "id as seq", "timestamp_seconds(id * id) as ts")
+    gaps, fixes = gap_counts(df.unionAll(df), Params(chunk_rows=20))
+    want = {(k % 2, (k + 2) ** 2 - k ** 2): 1 for k in range(198) if (k + 2) ** 2 - k ** 2 <= 600}
+    assert {(r["user_id"], r["gap"]): r["c"] for r in gaps.collect()} == want
+    assert sorted(map(tuple, fixes.collect())) == [(0, 100), (1, 100)]
